@@ -80,8 +80,10 @@ def with_sentiment(df: DataFrame, text_col: str, lex: Lexicon, out: str = "senti
                    raw: bool = False) -> DataFrame:
     """Add the compound score of `text_col` as `out`.
 
-    decimal(6,4) rounded half-up, or the unrounded double when `raw` is set."""
-    cand_col, lower_col = f"__{out}_cands", f"__{out}_haslower"
+    decimal(6,4) rounded half-up, or the unrounded double when `raw` is set.
+    The work is staged through helper columns so that each large sub-expression
+    (token scan, lexicon lookups) appears once in the plan and runs once per row."""
+    tmp = {k: f"__{out}_{k}" for k in ("cands", "lower", "but", "ctx", "total")}
     text = F.col(text_col)
     vocabulary = sorted(set(lex.words) | set(lex.boosters) | lex.negators | {"but"})
     toks = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
@@ -91,46 +93,57 @@ def with_sentiment(df: DataFrame, text_col: str, lex: Lexicon, out: str = "senti
             i.alias("i"), F.lower(t).alias("w"),
             ((t == F.upper(t)) & (F.length(t) >= 2)).alias("caps"))),
         lambda c: c["w"].isin(vocabulary))
+    c_col = F.col(tmp["cands"])
     staged = df.withColumns({
-        cand_col: cands,
-        lower_col: F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False)),
-    })
-    score = _score_from_candidates(F.col(cand_col), F.col(lower_col), text, lex)
+        tmp["cands"]: cands,
+        tmp["lower"]: F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False)),
+    }).withColumn(tmp["but"], F.array_min(F.transform(F.filter(c_col, lambda c: c["w"] == "but"),
+                                                      lambda c: c["i"])))
+    staged = staged.withColumn(tmp["ctx"], _context(c_col, lex))
+    staged = staged.withColumn(tmp["total"], _total(F.col(tmp["ctx"]), F.col(tmp["lower"]), F.col(tmp["but"])))
+    score = _compound(F.col(tmp["total"]), text)
     if not raw:
         score = F.round(score, 4).cast("decimal(6,4)")
-    return staged.withColumn(out, score).drop(cand_col, lower_col)
+    return staged.withColumn(out, score).drop(*tmp.values())
 
 
-def _score_from_candidates(cands: Column, has_lower: Column, text: Column, lex: Lexicon) -> Column:
+def _context(cands: Column, lex: Lexicon) -> Column:
+    """Per lexicon token: position, valence (words only), caps flag, booster shift, negation factor."""
     words, boosters = _double_map(lex.words), _double_map(lex.boosters)
     negators = sorted(lex.negators)
-    first_but = F.array_min(F.transform(F.filter(cands, lambda c: c["w"] == "but"), lambda c: c["i"]))
 
-    def value(c: Column, k: Column) -> Column:
-        v0 = F.try_element_at(words, c["w"])
+    def one(c: Column, k: Column) -> Column:
         prev = [F.get(cands, k - j) for j in (1, 2, 3)]
-
-        def dist(p: Column) -> Column:
-            return c["i"] - p["i"]
-
         boost = F.lit(0.0)
         for p in prev[:2]:
+            d = c["i"] - p["i"]
             scalar = F.coalesce(F.try_element_at(boosters, p["w"]), F.lit(0.0))
-            boost = boost + (F.when(p.isNull(), 0.0).when(dist(p) == 1, scalar)
-                             .when(dist(p) == 2, scalar * BOOSTER_DISTANCE2_DAMP).otherwise(0.0))
-        v1 = v0 + F.signum(v0) * boost
-        v2 = F.when(c["caps"] & has_lower, v1 + F.signum(v1) * CAPS_INCREMENT).otherwise(v1)
-        v3 = v2
+            boost = boost + (F.when(p.isNull(), 0.0).when(d == 1, scalar)
+                             .when(d == 2, scalar * BOOSTER_DISTANCE2_DAMP).otherwise(0.0))
+        neg = F.lit(1.0)
         for p in prev:
-            v3 = v3 * F.when(p.isNotNull() & (dist(p) <= 3) & p["w"].isin(negators),
-                             NEGATION_SCALAR).otherwise(1.0)
+            neg = neg * F.when(p.isNotNull() & (c["i"] - p["i"] <= 3) & p["w"].isin(negators),
+                               NEGATION_SCALAR).otherwise(1.0)
+        return F.struct(c["i"].alias("i"), F.try_element_at(words, c["w"]).alias("v0"),
+                        c["caps"].alias("caps"), boost.alias("boost"), neg.alias("neg"))
+
+    return F.transform(cands, one)
+
+
+def _total(ctx: Column, has_lower: Column, first_but: Column) -> Column:
+    """Sum of the token values after booster, capitals, negation and 'but' rules."""
+    def value(x: Column) -> Column:
+        v1 = x["v0"] + F.signum(x["v0"]) * x["boost"]
+        v2 = F.when(x["caps"] & has_lower, v1 + F.signum(v1) * CAPS_INCREMENT).otherwise(v1)
         but_factor = (F.when(first_but.isNull(), 1.0)
-                      .when(c["i"] < first_but, BUT_BEFORE)
-                      .when(c["i"] > first_but, BUT_AFTER).otherwise(1.0))
-        return F.coalesce(v3 * but_factor, F.lit(0.0))
+                      .when(x["i"] < first_but, BUT_BEFORE)
+                      .when(x["i"] > first_but, BUT_AFTER).otherwise(1.0))
+        return F.coalesce(v2 * x["neg"] * but_factor, F.lit(0.0))
+
+    return F.aggregate(F.transform(ctx, value), F.lit(0.0), lambda acc, v: acc + v)
+
 
-    vals = F.transform(cands, value)
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
+def _compound(total: Column, text: Column) -> Column:
     # Contributions that cancel exactly leave a rounding residue; exact arithmetic says 0.
     s = F.when(F.abs(total) < ZERO_TOLERANCE, F.lit(0.0)).otherwise(total)
     excl = F.least(F.coalesce(count_char(text, "!"), F.lit(0)), F.lit(EXCLAMATION_MAX))

@@ -21,10 +21,12 @@ JOB_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "revlens", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     b = (SparkSession.builder.master(master).appName(app)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
+         .config("spark.driver.memory", driver_memory)
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in {**JOB_CONF, **(extra or {})}.items():
         b = b.config(k, v)
