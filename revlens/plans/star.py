@@ -9,6 +9,8 @@ AQE splitting the partition of a hot product. Aggregations keep exact integer to
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -383,25 +385,30 @@ def recommendation_rates(spark: SparkSession, folder: str) -> DataFrame:
     return recommendation_rates_from(Star(spark, folder).joined)
 
 
+def fresh_load(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Load the star schema into a new folder (a query shows this run's load only)."""
+    return load_star_schema(spark, folder, f"{output_root(spark, folder)}/star-{uuid.uuid4().hex[:12]}")
+
+
 def star_brands(spark: SparkSession, folder: str) -> DataFrame:
     """The brand dimension after a load (insert if absent; a re-run adds nothing)."""
-    paths = load_star_schema(spark, folder)
+    paths = fresh_load(spark, folder)
     return spark.read.parquet(paths["brands"]).select("brand_id", "brand_name", "is_new")
 
 
 def star_products(spark: SparkSession, folder: str) -> DataFrame:
-    paths = load_star_schema(spark, folder)
+    paths = fresh_load(spark, folder)
     return spark.read.parquet(paths["products"]).select(*STAR_PRODUCT_COLUMNS)
 
 
 def star_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    paths = load_star_schema(spark, folder)
+    paths = fresh_load(spark, folder)
     return spark.read.parquet(paths["reviews"]).select(*STAR_REVIEW_COLUMNS)
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the loaded star tables."""
-    paths = load_star_schema(spark, folder)
+    paths = fresh_load(spark, folder)
     parts = [spark.read.parquet(paths[t]).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), "row_count") for t in ("brands", "products", "reviews")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
