@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 CHI2_CRITICAL_1DF_5PCT = 3.841458820694124
 
@@ -24,7 +25,7 @@ def yates_chi_square(a: Column, b: Column, c: Column, d: Column) -> Column:
     return F.when(margins > 0, n * n * n * dev * dev / margins)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_upper_tail_1df(chi2: pd.Series) -> pd.Series:
     """P(X > chi2) for X ~ chi-square with 1 degree of freedom: erfc(sqrt(chi2 / 2))."""
     return chi2.map(lambda x: math.erfc(math.sqrt(x / 2.0)) if x is not None and not pd.isna(x) else None)

@@ -37,7 +37,7 @@ def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, keys: list
     return spark.read.parquet(path)
 
 
-def merge_on_key(spark: SparkSession, path: str, batch: DataFrame, key: str,
+def merge_on_key(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str],
                  precedence: list[Column], partition_col: str) -> DataFrame:
     """Upsert `batch` into the table at `path`, keyed by `key`, partitioned by `partition_col`.
 
@@ -45,16 +45,17 @@ def merge_on_key(spark: SparkSession, path: str, batch: DataFrame, key: str,
     batch rows, so replaying a batch, or a later batch carrying older copies, changes
     nothing. Only partitions holding a batch row or a stored row of a batch key are
     rewritten (dynamic partition overwrite); the rest of the table is not touched."""
+    keys = [key] if isinstance(key, str) else list(key)
     existing = read_if_exists(spark, path)
     if existing is None:
-        merged = keep_first(batch, [key], precedence)
+        merged = keep_first(batch, keys, precedence)
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.parquet(path)
-    keys = batch.select(key).distinct()
-    hit = existing.join(keys, key, "left_semi")
-    months = batch.select(partition_col).union(hit.select(partition_col)).distinct()
-    touched = existing.join(months, existing[partition_col].eqNullSafe(months[partition_col]), "left_semi")
-    merged = keep_first(touched.unionByName(batch.select(*existing.columns)), [key], precedence)
+    batch_keys = batch.select(*keys).distinct()
+    hit = existing.join(batch_keys, keys, "left_semi")
+    parts = batch.select(partition_col).union(hit.select(partition_col)).distinct()
+    touched = existing.join(parts, existing[partition_col].eqNullSafe(parts[partition_col]), "left_semi")
+    merged = keep_first(touched.unionByName(batch.select(*existing.columns)), keys, precedence)
     checkpoint_dir(spark)
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

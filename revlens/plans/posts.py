@@ -28,22 +28,33 @@ POST_COLUMNS = ["community", "post_id", "title", "body", "score", "num_comments"
 MENTION_KEY = ["community", "post_id", "sentence_no", "token_pos"]
 
 
-def flatten_listing_from(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """One row per (community, post id) from landed listing pages, latest-fetched copy winning."""
+def listing_precedence() -> list:
+    """Order of post copies: latest fetch first, then larger page id, then later position."""
+    return [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()]
+
+
+def listing_copies_from(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Every usable post copy on the pages, in post schema, with its page's precedence
+    columns (fetched_at, page_id, position on the page)."""
     concern = load_family(taxonomy, "concern")
     copies = pages.select("page_id", "community", "fetched_at",
                           F.posexplode("children").alias("pos", "child"))
     body = F.col("child.data.selftext")
     valid = copies.filter(body.isNotNull() & ~body.isin("", *TOMBSTONES) & (F.length(body) >= MIN_LISTING_BODY))
-    latest = keep_first(valid.withColumn("post_id", F.col("child.data.id")), ["community", "post_id"],
-                        [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()])
     title = F.coalesce(F.col("child.data.title"), F.lit(""))
     micros = F.round(F.col("child.data.created_utc") * 1_000_000).cast("long")
-    return latest.select(
-        "community", "post_id", title.alias("title"), body.alias("body"),
+    return valid.select(
+        "community", F.col("child.data.id").alias("post_id"), title.alias("title"), body.alias("body"),
         F.col("child.data.score").alias("score"), F.col("child.data.num_comments").alias("num_comments"),
         F.timestamp_micros(micros).alias("created_at"),
-        first_category(F.concat(title, F.lit(" "), body), concern).alias("skin_concern"))
+        first_category(F.concat(title, F.lit(" "), body), concern).alias("skin_concern"),
+        "fetched_at", "page_id", "pos")
+
+
+def flatten_listing_from(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """One row per (community, post id) from landed listing pages, latest-fetched copy winning."""
+    latest = keep_first(listing_copies_from(pages, taxonomy), ["community", "post_id"], listing_precedence())
+    return latest.select(*POST_COLUMNS)
 
 
 def normalise_posts_from(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
