@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from reference_rules import round_half_even, round_half_up
+from brute_force_rules import round_half_even, round_half_up
 from revlens.functions.numeric import half_even, half_up, to_whole_number
 from revlens.functions.text import clean_text, count_substring, strip_ws, title_case
 

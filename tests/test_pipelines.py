@@ -7,7 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from reference_rules import round_half_up
+from brute_force_rules import round_half_up
 from revlens.operators.stats import chi2_upper_tail_1df, yates_chi_square
 from revlens.plans import drivers, posts, quality, star
 from revlens.plans.reviews import (clean_products_from, clean_reviews_from, raw_field_profile_from,

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from reference_rules import greedy_mentions, vader_like
+from brute_force_rules import greedy_mentions, vader_like
 from revlens.operators.phrases import with_phrase_mentions
 from revlens.operators.sentiment import Lexicon, load_lexicon, with_sentiment
 from revlens.operators.taxonomy import category_hits, first_category, load_family
