@@ -142,6 +142,78 @@ def raw_field_profile_from(rows: DataFrame) -> DataFrame:
     return one.select(F.inline(rows_out))
 
 
+# Reference SQL (DuckDB dialect, over the raw table registered as a view under its name):
+# the same per-field profile, stated as plain SQL for comparison in tests.
+RAW_FIELD_PROFILE_SQL = r"""
+WITH lines AS (
+    SELECT * FROM review_rows
+    QUALIFY row_number() OVER (PARTITION BY shard, line_no ORDER BY review_id) = 1
+), t AS (
+    SELECT
+        regexp_replace(rating, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS rating,
+        regexp_replace(is_recommended, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS is_recommended,
+        regexp_replace(submission_time, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS submission_time,
+        regexp_replace(author_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS author_id,
+        regexp_replace(total_pos_feedback_count, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS pos,
+        regexp_replace(total_neg_feedback_count, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS neg
+    FROM lines
+), r AS (
+    SELECT
+        rating, is_recommended, submission_time, author_id, pos, neg,
+        TRY_CAST(rating AS DOUBLE) AS rating_d,
+        TRY_CAST(author_id AS DOUBLE) AS author_d,
+        TRY_CAST(pos AS DOUBLE) AS pos_d,
+        TRY_CAST(neg AS DOUBLE) AS neg_d,
+        CASE
+            WHEN NOT regexp_full_match(submission_time, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN NULL
+            WHEN length(submission_time) = 10 THEN try_strptime(submission_time, '%Y-%m-%d')
+            ELSE try_strptime(submission_time, '%Y-%m-%d %H:%M:%S')
+        END AS ts
+    FROM t
+), ok AS (
+    SELECT
+        coalesce(rating, '') = '' AS rating_m,
+        rating_d IS NOT NULL AND isfinite(rating_d) AND rating_d = floor(rating_d)
+            AND rating_d BETWEEN 1 AND 5 AS rating_ok,
+        coalesce(is_recommended, '') = '' AS rec_m,
+        lower(is_recommended) IN ('1', '1.0', 'true', '0', '0.0', 'false') AS rec_ok,
+        coalesce(submission_time, '') = '' AS time_m,
+        ts IS NOT NULL AS time_ok,
+        coalesce(author_id, '') = '' AS author_m,
+        author_d IS NOT NULL AND isfinite(author_d) AND abs(author_d) < 1e15
+            AND author_d = floor(author_d) AS author_ok,
+        coalesce(pos, '') = '' AS pos_m,
+        pos_d IS NOT NULL AND isfinite(pos_d) AND abs(pos_d) < 1e15 AND pos_d = floor(pos_d) AS pos_ok,
+        coalesce(neg, '') = '' AS neg_m,
+        neg_d IS NOT NULL AND isfinite(neg_d) AND abs(neg_d) < 1e15 AND neg_d = floor(neg_d) AS neg_ok
+    FROM r
+)
+SELECT 'rating' AS field, count(*) FILTER (WHERE rating_m) AS missing,
+       count(*) FILTER (WHERE NOT rating_m AND NOT coalesce(rating_ok, false)) AS unreadable,
+       count(*) FILTER (WHERE NOT rating_m AND coalesce(rating_ok, false)) AS usable FROM ok
+UNION ALL
+SELECT 'is_recommended', count(*) FILTER (WHERE rec_m),
+       count(*) FILTER (WHERE NOT rec_m AND NOT coalesce(rec_ok, false)),
+       count(*) FILTER (WHERE NOT rec_m AND coalesce(rec_ok, false)) FROM ok
+UNION ALL
+SELECT 'submission_time', count(*) FILTER (WHERE time_m),
+       count(*) FILTER (WHERE NOT time_m AND NOT time_ok),
+       count(*) FILTER (WHERE NOT time_m AND time_ok) FROM ok
+UNION ALL
+SELECT 'author_id', count(*) FILTER (WHERE author_m),
+       count(*) FILTER (WHERE NOT author_m AND NOT coalesce(author_ok, false)),
+       count(*) FILTER (WHERE NOT author_m AND coalesce(author_ok, false)) FROM ok
+UNION ALL
+SELECT 'total_pos_feedback_count', count(*) FILTER (WHERE pos_m),
+       count(*) FILTER (WHERE NOT pos_m AND NOT coalesce(pos_ok, false)),
+       count(*) FILTER (WHERE NOT pos_m AND coalesce(pos_ok, false)) FROM ok
+UNION ALL
+SELECT 'total_neg_feedback_count', count(*) FILTER (WHERE neg_m),
+       count(*) FILTER (WHERE NOT neg_m AND NOT coalesce(neg_ok, false)),
+       count(*) FILTER (WHERE NOT neg_m AND coalesce(neg_ok, false)) FROM ok
+"""
+
+
 # --- products ------------------------------------------------------------------------
 
 def clean_price(raw: Column) -> Column:
@@ -177,6 +249,40 @@ def clean_products_from(catalog: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB dialect) for the tidied catalogue, for comparison in tests.
+CLEAN_PRODUCTS_SQL = r"""
+WITH t AS (
+    SELECT
+        product_id,
+        nullif(regexp_replace(product_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS product_name,
+        nullif(regexp_replace(brand_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS brand_name,
+        nullif(regexp_replace(primary_category, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS primary_category,
+        nullif(regexp_replace(secondary_category, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS secondary_category,
+        nullif(regexp_replace(tertiary_category, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS tertiary_category,
+        regexp_replace(regexp_replace(price_usd, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '^\$', '') AS price,
+        regexp_replace(loves_count, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS loves,
+        ingredients,
+        regexp_replace(ingredients, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS ingredients_trimmed,
+        highlights
+    FROM product_catalog
+), n AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(loves, '[0-9.]+[Kk]')
+             THEN TRY_CAST(left(loves, length(loves) - 1) AS DECIMAL(38, 10)) * 1000
+             ELSE TRY_CAST(loves AS DECIMAL(38, 10)) END AS loves_num
+    FROM t
+)
+SELECT
+    product_id, product_name, brand_name, primary_category, secondary_category, tertiary_category,
+    TRY_CAST(round(TRY_CAST(price AS DECIMAL(38, 10)), 2) AS DECIMAL(8, 2)) AS price_usd,
+    CASE WHEN loves_num = floor(loves_num) THEN TRY_CAST(loves_num AS INTEGER) END AS loves_count,
+    CASE WHEN ingredients_trimmed IS NULL OR ingredients_trimmed IN ('', '-') THEN NULL
+         ELSE ingredients END AS ingredients,
+    highlights
+FROM n
+"""
+
+
 def product_ingredient_hits_from(products: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Dictionary ingredients (substring, dictionary order) in each product's ingredient list."""
     fam = load_family(taxonomy, "ingredient_dict")
