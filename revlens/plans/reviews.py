@@ -88,6 +88,57 @@ def clean_reviews_from(rows: DataFrame, keep_lineage: bool = False) -> DataFrame
     return kept.select(*CLEAN_REVIEW_COLUMNS, *extra)
 
 
+# Reference SQL (DuckDB dialect, over the raw table registered as a view under its name):
+# the clean review table stated as plain SQL for comparison in tests.
+CLEAN_REVIEWS_SQL = r"""
+WITH latest AS (
+    SELECT * FROM review_rows
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY shard DESC, line_no DESC) = 1
+), t AS (
+    SELECT
+        review_id,
+        TRY_CAST(regexp_replace(author_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE) AS author_d,
+        nullif(regexp_replace(product_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS product_id,
+        TRY_CAST(regexp_replace(rating, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE) AS rating_d,
+        lower(regexp_replace(is_recommended, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS rec,
+        regexp_replace(submission_time, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS st,
+        regexp_replace(review_text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS review_text,
+        regexp_replace(skin_type, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS skin,
+        TRY_CAST(regexp_replace(total_pos_feedback_count, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE) AS pos_d,
+        TRY_CAST(regexp_replace(total_neg_feedback_count, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE) AS neg_d
+    FROM latest
+), typed AS (
+    SELECT *,
+        CASE
+            WHEN NOT regexp_full_match(st, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN NULL
+            WHEN length(st) = 10 THEN try_strptime(st, '%Y-%m-%d')
+            ELSE try_strptime(st, '%Y-%m-%d %H:%M:%S')
+        END AS ts
+    FROM t
+)
+SELECT
+    review_id,
+    CASE WHEN isfinite(author_d) AND abs(author_d) < 1e15 AND author_d = floor(author_d)
+         THEN CAST(author_d AS BIGINT) END AS author_id,
+    product_id,
+    CASE WHEN rating_d = floor(rating_d) AND rating_d BETWEEN 1 AND 5 THEN CAST(rating_d AS INTEGER) END AS rating,
+    CASE WHEN rec IN ('1', '1.0', 'true') THEN true WHEN rec IN ('0', '0.0', 'false') THEN false END
+        AS is_recommended,
+    ts AS submission_time,
+    strftime(ts, '%Y-%m') AS year_month,
+    review_text,
+    CASE WHEN coalesce(skin, '') = '' THEN 'Unknown'
+         ELSE array_to_string(list_transform(regexp_extract_all(lower(skin), '\p{L}+|[^\p{L}]+'),
+                                             lambda w: upper(w[1:1]) || w[2:]), '') END AS skin_type,
+    CASE WHEN isfinite(pos_d) AND abs(pos_d) < 1e15 AND pos_d = floor(pos_d)
+         THEN CAST(pos_d AS INTEGER) END AS pos_feedback,
+    CASE WHEN isfinite(neg_d) AND abs(neg_d) < 1e15 AND neg_d = floor(neg_d)
+         THEN CAST(neg_d AS INTEGER) END AS neg_feedback
+FROM typed
+WHERE review_text IS NOT NULL AND length(review_text) > 10
+"""
+
+
 def review_quarantine_from(rows: DataFrame) -> DataFrame:
     """Lines that do not become clean reviews or carry an unreadable field, with reasons."""
     by_review = Window.partitionBy("review_id").orderBy(F.col("shard").desc(), F.col("line_no").desc())

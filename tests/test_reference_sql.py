@@ -54,3 +54,11 @@ def test_raw_field_profile_matches_sql(spark, name):
     got = spark_rows(reviews.raw_field_profile(spark, folder))
     want = duck_rows(folder, reviews.RAW_FIELD_PROFILE_SQL, ["review_rows"])
     assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_clean_reviews_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(reviews.clean_reviews(spark, folder))
+    want = duck_rows(folder, reviews.CLEAN_REVIEWS_SQL, ["review_rows"])
+    assert normalised(got) == normalised(want)
