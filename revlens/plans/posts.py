@@ -57,6 +57,39 @@ def flatten_listing_from(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return latest.select(*POST_COLUMNS)
 
 
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under their names):
+# the flattened listing stated as plain SQL for comparison in tests.
+FLATTEN_LISTING_SQL = r"""
+WITH copies AS (
+    SELECT page_id, community, fetched_at, unnest(children) AS child FROM listing_pages
+), kept AS (
+    SELECT
+        community,
+        child.data.id AS post_id,
+        coalesce(child.data.title, '') AS title,
+        child.data.selftext AS body,
+        child.data.score AS score,
+        child.data.num_comments AS num_comments,
+        make_timestamp(CAST(round(child.data.created_utc * 1000000) AS BIGINT)) AS created_at
+    FROM copies
+    WHERE child.data.selftext IS NOT NULL
+      AND child.data.selftext NOT IN ('', '[deleted]', '[removed]')
+      AND length(child.data.selftext) >= 50
+    QUALIFY row_number() OVER (PARTITION BY community, child.data.id
+                               ORDER BY fetched_at DESC, page_id DESC) = 1
+), concern AS (
+    SELECT category, priority, pattern FROM keyword_taxonomy WHERE family = 'concern'
+), best AS (
+    SELECT k.community, k.post_id, arg_min(c.category, c.priority) AS skin_concern
+    FROM kept k JOIN concern c ON contains(lower(k.title || ' ' || k.body), c.pattern)
+    GROUP BY k.community, k.post_id
+)
+SELECT k.community, k.post_id, k.title, k.body, k.score, k.num_comments, k.created_at,
+       coalesce(b.skin_concern, 'other') AS skin_concern
+FROM kept k LEFT JOIN best b ON k.community = b.community AND k.post_id = b.post_id
+"""
+
+
 def normalise_posts_from(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Review shards in the shared post schema (one copy per review, bodies over 30 characters)."""
     concern = load_family(taxonomy, "concern")

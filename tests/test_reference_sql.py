@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from conftest import data_root
-from revlens.plans import reviews
+from revlens.plans import posts, reviews
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -62,3 +62,11 @@ def test_clean_reviews_matches_sql(spark, name):
     got = spark_rows(reviews.clean_reviews(spark, folder))
     want = duck_rows(folder, reviews.CLEAN_REVIEWS_SQL, ["review_rows"])
     assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_flatten_listing_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(posts.flatten_listing(spark, folder))
+    want = duck_rows(folder, posts.FLATTEN_LISTING_SQL, ["listing_pages", "keyword_taxonomy"])
+    assert normalised(got) == normalised(want)
