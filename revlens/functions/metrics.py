@@ -89,3 +89,8 @@ def tier_order(tier: Column) -> Column:
 
 def with_totals(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*review_totals())
+
+
+def merged_totals() -> list[Column]:
+    """Aggregate expressions that merge rows of exact totals into coarser totals."""
+    return [F.sum(c).cast(D38 if c == "S4" else "long").alias(c) for c in ("n", "S4", "T", "m", "R", "K", "NEG")]

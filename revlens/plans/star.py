@@ -290,8 +290,11 @@ def rating_rec_divergence_from(joined: DataFrame, min_reviews: int = 1000, k: in
 
 
 def kpi_summary_from(joined: DataFrame) -> DataFrame:
-    g = joined.agg(*M.review_totals(), F.count_distinct("brand_name").alias("total_brands"),
-                   F.count_distinct("product_id").alias("total_products"))
+    """Totals per product first (one small row per product), then one merge of those rows, so the
+    distinct counts run over products rather than over every review."""
+    per_product = M.with_totals(joined, ["product_id", "brand_name"])
+    g = per_product.agg(*M.merged_totals(), F.count_distinct("brand_name").alias("total_brands"),
+                        F.count_distinct("product_id").alias("total_products"))
     return g.select(F.col("n").alias("total_reviews"), "total_brands", "total_products",
                     M.avg_sentiment(4).alias("avg_sentiment"), M.avg_rating(3).alias("avg_rating"),
                     M.rec_pct(1).alias("rec_pct"), M.neg_pct(2).alias("neg_pct"))
