@@ -113,6 +113,28 @@ def test_report_totals_agree(spark, sf001):
     assert bench.select(*keys).exceptAll(health.select(*keys)).count() == 0
 
 
+
+def test_summary_agrees_with_its_reports(spark, sf001):
+    from revlens.plans import review_reports as rr
+    from revlens.plans.reviews import processed_reviews
+
+    pr = processed_reviews(spark, sf001)
+    one = rr.summary_stats_from(pr).first()
+    assert one.total_reviews == pr.count()
+    assert one.unique_products == pr.select("product_id").dropna().distinct().count()
+    chart = rr.ingredient_stats_from(pr, min_count=20, top=15).collect()
+    ranked = sorted(chart, key=lambda r: (-r.avg_sentiment, r.ingredient))
+    assert one.best_ingredient == ranked[0].ingredient
+    assert one.worst_ingredient == ranked[-1].ingredient
+    assert math.isclose(one.best_sentiment, ranked[0].avg_sentiment, rel_tol=1e-12)
+    assert math.isclose(one.worst_sentiment, ranked[-1].avg_sentiment, rel_tol=1e-12)
+    top = rr.top_brands_by_sentiment_from(pr, k=1).collect()
+    assert one.top_brand == (top[0].brand_name if top else None)
+    r = rr.rating_sentiment_corr_from(pr).first().r
+    assert math.isclose(one.r, r, rel_tol=1e-9)
+    dist = {d.sentiment_label: d.pct for d in rr.sentiment_distribution_from(pr).collect()}
+    assert math.isclose(one.positive_pct, dist.get("Positive", 0.0), rel_tol=1e-12)
+
 def test_result_independent_of_partitioning(spark, sf001):
     s = star.Star(spark, sf001)
     a = star.brand_health_from(s.joined.repartition(1))
