@@ -106,6 +106,59 @@ def normalise_posts_from(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
         first_category(body, concern).alias("skin_concern"))
 
 
+# Reference SQL (DuckDB dialect) of the review shards in the post schema, for comparison in tests.
+NORMALISE_POSTS_SQL = r"""
+WITH latest AS (
+    SELECT * FROM review_rows
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY shard DESC, line_no DESC) = 1
+), t AS (
+    SELECT
+        review_id,
+        coalesce(product_name, '') AS title,
+        coalesce(review_text, '') AS body,
+        TRY_CAST(regexp_replace(rating, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE) AS rating_d,
+        regexp_replace(submission_time, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS st
+    FROM latest
+    WHERE length(coalesce(review_text, '')) > 30
+), posts AS (
+    SELECT
+        'store_reviews' AS community,
+        CAST(review_id AS VARCHAR) AS post_id,
+        title, body,
+        CASE WHEN rating_d = floor(rating_d) AND rating_d BETWEEN 1 AND 5 THEN CAST(rating_d AS INTEGER)
+             ELSE 0 END AS score,
+        0 AS num_comments,
+        CASE
+            WHEN NOT regexp_full_match(st, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN NULL
+            WHEN length(st) = 10 THEN try_strptime(st, '%Y-%m-%d')
+            ELSE try_strptime(st, '%Y-%m-%d %H:%M:%S')
+        END AS created_at
+    FROM t
+), best AS (
+    SELECT p.post_id, arg_min(c.category, c.priority) AS skin_concern
+    FROM posts p JOIN keyword_taxonomy c ON c.family = 'concern' AND contains(lower(p.body), c.pattern)
+    GROUP BY p.post_id
+)
+SELECT p.community, p.post_id, p.title, p.body, p.score, p.num_comments, p.created_at,
+       coalesce(b.skin_concern, 'other') AS skin_concern
+FROM posts p LEFT JOIN best b ON p.post_id = b.post_id
+"""
+
+# Reference SQL (DuckDB dialect) of the concern shares over forum posts and review posts together.
+CONCERN_COUNTS_SQL = f"""
+WITH all_posts AS (
+    SELECT community, skin_concern FROM ({FLATTEN_LISTING_SQL})
+    UNION ALL
+    SELECT community, skin_concern FROM ({NORMALISE_POSTS_SQL})
+), g AS (
+    SELECT community, skin_concern, count(*) AS post_count FROM all_posts GROUP BY community, skin_concern
+)
+SELECT community, skin_concern, post_count,
+       100.0 * post_count / sum(post_count) OVER (PARTITION BY community) AS pct
+FROM g
+"""
+
+
 def clean_posts_from(posts: DataFrame) -> DataFrame:
     kept = posts.filter(~F.col("body").isin(*TOMBSTONES) & (F.length("body") > MIN_CLEAN_BODY))
     return kept.withColumn("body_clean", clean_text(F.col("body")))

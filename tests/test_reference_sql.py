@@ -70,3 +70,19 @@ def test_flatten_listing_matches_sql(spark, name):
     got = spark_rows(posts.flatten_listing(spark, folder))
     want = duck_rows(folder, posts.FLATTEN_LISTING_SQL, ["listing_pages", "keyword_taxonomy"])
     assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_normalise_posts_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(posts.normalise_posts(spark, folder))
+    want = duck_rows(folder, posts.NORMALISE_POSTS_SQL, ["review_rows", "keyword_taxonomy"])
+    assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_concern_counts_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(posts.concern_counts(spark, folder))
+    want = duck_rows(folder, posts.CONCERN_COUNTS_SQL, ["listing_pages", "review_rows", "keyword_taxonomy"])
+    assert normalised(got) == normalised(want)
