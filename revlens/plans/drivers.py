@@ -16,7 +16,7 @@ from revlens.functions.text import count_substring, strip_ws
 from revlens.operators.dedupe import keep_latest_copy
 from revlens.operators.stats import chi2_upper_tail_1df, yates_chi_square
 from revlens.operators.taxonomy import load_family, term_hit
-from revlens.plans.reviews import clean_products_from, typed_review_fields
+from revlens.plans.reviews import CLEAN_PRODUCTS_SQL, clean_products_from, typed_review_fields
 from revlens.sources.tables import read_table
 
 SEGMENTS = ["antispot", "other_skincare", "makeup"]
@@ -38,6 +38,35 @@ def base_rows_from(rows: DataFrame, products: DataFrame, taxonomy: DataFrame) ->
     return j.withColumn("segment", segment)
 
 
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under their names):
+# reviews per segment, for comparison in tests.
+SEGMENT_COUNTS_SQL = f"""
+WITH latest AS (
+    SELECT * FROM review_rows
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY shard DESC, line_no DESC) = 1
+), base AS (
+    SELECT l.product_name AS review_product_name, p.primary_category, p.highlights
+    FROM latest l
+    LEFT JOIN ({CLEAN_PRODUCTS_SQL}) p
+      ON p.product_id = nullif(regexp_replace(l.product_id, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '')
+), tagged AS (
+    SELECT
+        CASE WHEN primary_category = 'Skincare'
+                  AND (coalesce(regexp_matches(review_product_name,
+                                (SELECT string_agg('(?:' || pattern || ')', '|') FROM keyword_taxonomy
+                                 WHERE family = 'segment_name')), false)
+                       OR coalesce(regexp_matches(highlights,
+                                (SELECT string_agg('(?:' || pattern || ')', '|') FROM keyword_taxonomy
+                                 WHERE family = 'segment_highlight')), false))
+             THEN 'antispot'
+             WHEN primary_category = 'Makeup' THEN 'makeup'
+             ELSE 'other_skincare' END AS segment
+    FROM base
+)
+SELECT segment, count(*) AS review_count FROM tagged GROUP BY segment
+"""
+
+
 def with_decisions(base: DataFrame, taxonomy: DataFrame) -> DataFrame:
     fam = load_family(taxonomy, "decision")
     pattern = "|".join(f"(?:{p})" for p in fam.patterns()) if len(fam.terms) > 1 else fam.terms[0].pattern

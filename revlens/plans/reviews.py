@@ -166,6 +166,48 @@ def review_quarantine_from(rows: DataFrame) -> DataFrame:
             .filter(F.col("reasons") != ""))
 
 
+# Reference SQL (DuckDB dialect, over the raw table registered as a view under its name):
+# quarantined lines and their reasons, for comparison in tests.
+REVIEW_QUARANTINE_SQL = r"""
+WITH lines AS (
+    SELECT * FROM review_rows
+    QUALIFY row_number() OVER (PARTITION BY shard, line_no ORDER BY review_id) = 1
+), t AS (
+    SELECT
+        shard, line_no, review_id,
+        row_number() OVER (PARTITION BY review_id ORDER BY shard DESC, line_no DESC) > 1 AS superseded,
+        regexp_replace(review_text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS txt,
+        regexp_replace(rating, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS rating,
+        lower(regexp_replace(is_recommended, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS rec,
+        regexp_replace(submission_time, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS st,
+        regexp_replace(product_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS pid
+    FROM lines
+), r AS (
+    SELECT *,
+        TRY_CAST(rating AS DOUBLE) AS rating_d,
+        CASE
+            WHEN NOT regexp_full_match(st, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN NULL
+            WHEN length(st) = 10 THEN try_strptime(st, '%Y-%m-%d')
+            ELSE try_strptime(st, '%Y-%m-%d %H:%M:%S')
+        END AS ts
+    FROM t
+), reasons AS (
+    SELECT shard, line_no, review_id, concat_ws(',',
+        CASE WHEN superseded THEN 'superseded' END,
+        CASE WHEN txt IS NULL OR length(txt) <= 10 THEN 'short_text' END,
+        CASE WHEN coalesce(rating, '') <> ''
+              AND NOT coalesce(rating_d = floor(rating_d) AND rating_d BETWEEN 1 AND 5, false)
+             THEN 'bad_rating' END,
+        CASE WHEN coalesce(rec, '') <> '' AND rec NOT IN ('1', '1.0', '0', '0.0', 'true', 'false')
+             THEN 'bad_recommend' END,
+        CASE WHEN coalesce(st, '') <> '' AND ts IS NULL THEN 'bad_time' END,
+        CASE WHEN coalesce(pid, '') = '' THEN 'no_product' END) AS reasons
+    FROM r
+)
+SELECT shard, line_no, review_id, reasons FROM reasons WHERE reasons <> ''
+"""
+
+
 PROFILED_FIELDS = {
     "rating": lambda c: clean_rating(c),
     "is_recommended": lambda c: clean_recommend(c),

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from conftest import data_root
-from revlens.plans import posts, reviews
+from revlens.plans import drivers, posts, reviews
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -86,3 +86,19 @@ def test_concern_counts_matches_sql(spark, name):
     got = spark_rows(posts.concern_counts(spark, folder))
     want = duck_rows(folder, posts.CONCERN_COUNTS_SQL, ["listing_pages", "review_rows", "keyword_taxonomy"])
     assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_review_quarantine_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(reviews.review_quarantine(spark, folder))
+    want = duck_rows(folder, reviews.REVIEW_QUARANTINE_SQL, ["review_rows"])
+    assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_segment_counts_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(drivers.segment_counts(spark, folder))
+    want = duck_rows(folder, drivers.SEGMENT_COUNTS_SQL, ["review_rows", "product_catalog", "keyword_taxonomy"])
+    assert normalised(got) == normalised(want)
