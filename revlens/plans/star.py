@@ -146,6 +146,18 @@ def brand_health_from(joined: DataFrame) -> DataFrame:
         M.health_score(4).alias("brand_health_score"))
 
 
+
+def brand_health_by_month_from(joined: DataFrame) -> DataFrame:
+    """Brand health per brand and calendar month (reviews without a date are left out), so the
+    score's trend can be followed; the score is the same composite as in brand_health."""
+    dated = joined.filter(F.col("year_month").isNotNull())
+    g = M.with_totals(dated, ["brand_name", "year_month"])
+    return g.select(
+        "brand_name", "year_month", F.col("n").alias("review_count"),
+        M.avg_sentiment(4).alias("avg_sentiment"), M.avg_rating(3).alias("avg_rating"),
+        M.rec_rate(3).alias("rec_rate"), M.neg_pct(2).alias("neg_pct"),
+        M.health_score(4).alias("brand_health_score"))
+
 def price_tier_sentiment_from(joined: DataFrame) -> DataFrame:
     tiered = joined.filter(F.col("price_usd").isNotNull()).withColumn("price_tier", M.price_tier(F.col("price_usd")))
     g = M.with_totals(tiered, ["price_tier", "secondary_category"])
@@ -328,6 +340,10 @@ def brand_health(spark: SparkSession, folder: str) -> DataFrame:
     return brand_health_from(Star(spark, folder).joined)
 
 
+def brand_health_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return brand_health_by_month_from(Star(spark, folder).joined)
+
+
 def price_tier_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return price_tier_sentiment_from(Star(spark, folder).joined)
 

@@ -135,6 +135,20 @@ def test_summary_agrees_with_its_reports(spark, sf001):
     dist = {d.sentiment_label: d.pct for d in rr.sentiment_distribution_from(pr).collect()}
     assert math.isclose(one.positive_pct, dist.get("Positive", 0.0), rel_tol=1e-12)
 
+
+def test_monthly_brand_health_adds_up(spark, sf001):
+    s = star.Star(spark, sf001)
+    monthly = star.brand_health_by_month_from(s.joined)
+    assert monthly.groupBy("brand_name", "year_month").count().filter("count > 1").count() == 0
+    per_brand = monthly.groupBy("brand_name").agg(F.sum("review_count").alias("dated"))
+    dated = (s.joined.filter(F.col("year_month").isNotNull()).groupBy("brand_name")
+             .agg(F.count(F.lit(1)).alias("dated")))
+    assert per_brand.exceptAll(dated).count() == 0 and dated.exceptAll(per_brand).count() == 0
+    one = monthly.orderBy(F.col("review_count").desc(), "brand_name", "year_month").first()
+    rows = s.joined.filter((F.col("brand_name") == one.brand_name) & (F.col("year_month") == one.year_month))
+    single = star.brand_health_from(rows).groupBy().agg(F.sum("review_count").alias("n")).first().n
+    assert single == one.review_count
+
 def test_result_independent_of_partitioning(spark, sf001):
     s = star.Star(spark, sf001)
     a = star.brand_health_from(s.joined.repartition(1))
