@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 CHI2_CRITICAL_1DF_5PCT = 3.841458820694124
 
@@ -25,7 +20,13 @@ def yates_chi_square(a: Column, b: Column, c: Column, d: Column) -> Column:
     return F.when(margins > 0, n * n * n * dev * dev / margins)
 
 
-@pandas_udf(DoubleType())
-def chi2_upper_tail_1df(chi2: pd.Series) -> pd.Series:
+# Spark ships Apache Commons Math; its complementary error function runs inside the JVM task,
+# so the p-value needs no Python worker.
+ERFC_CLASS, ERFC_METHOD = "org.apache.commons.math3.special.Erf", "erfc"
+
+
+def chi2_upper_tail_1df(chi2: Column) -> Column:
     """P(X > chi2) for X ~ chi-square with 1 degree of freedom: erfc(sqrt(chi2 / 2))."""
-    return chi2.map(lambda x: math.erfc(math.sqrt(x / 2.0)) if x is not None and not pd.isna(x) else None)
+    z = F.sqrt(chi2.cast("double") / 2.0)
+    return F.when(z.isNotNull() & ~F.isnan(z),
+                  F.call_function("java_method", F.lit(ERFC_CLASS), F.lit(ERFC_METHOD), z).cast("double"))
