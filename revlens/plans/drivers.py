@@ -103,12 +103,13 @@ def decision_sentences_from(decided: DataFrame) -> DataFrame:
 
 
 def decision_rate_by_segment_from(decided: DataFrame) -> DataFrame:
+    """Per segment and for all reviews together, in one pass (a rollup on the segment)."""
     has = (F.size("decision_sentences") > 0)
-    per = decided.groupBy("segment").agg(F.count(F.lit(1)).alias("review_count"),
-                                         F.count_if(has).alias("decision_count"))
-    alls = per.agg(F.lit("all").alias("segment"), F.sum("review_count").alias("review_count"),
-                   F.sum("decision_count").alias("decision_count"))
-    both = per.unionByName(alls)
+    g = decided.rollup("segment").agg(F.count(F.lit(1)).alias("review_count"),
+                                      F.count_if(has).alias("decision_count"),
+                                      F.grouping_id().alias("__gid"))
+    both = g.select(F.when(F.col("__gid") == 1, F.lit("all")).otherwise(F.col("segment")).alias("segment"),
+                    "review_count", "decision_count")
     return both.withColumn("decision_rate", F.col("decision_count") / F.col("review_count"))
 
 

@@ -190,12 +190,16 @@ def mention_sentiment_from(mentions: DataFrame, lexicon: DataFrame) -> DataFrame
 
 # --- mention reports -------------------------------------------------------------------
 
-def _mention_totals(df: DataFrame, keys: list) -> DataFrame:
-    return df.groupBy(*keys).agg(
+def _mention_totals(df, keys: list | None, *extra: F.Column) -> DataFrame:
+    """Exact mention totals; `df` is a DataFrame grouped by `keys`, or an already grouped
+    frame (a rollup) when keys is None."""
+    grouped = df if keys is None else df.groupBy(*keys)
+    return grouped.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.round(F.col("sentiment_score") * 10_000).cast("long")).alias("S4"),
         F.count_if(F.col("sentiment_label") == "negative").alias("NEG"),
-        F.count_if(F.col("sentiment_label") == "positive").alias("POS"))
+        F.count_if(F.col("sentiment_label") == "positive").alias("POS"),
+        *extra)
 
 
 def _avg(rounding, scale: int):
@@ -258,12 +262,22 @@ def concern_heatmap_from(ms: DataFrame, min_count: int = 10) -> DataFrame:
 
 
 def worst_ingredient_trend_from(ms: DataFrame, k: int = 8, min_count: int = 20) -> DataFrame:
-    chosen = (_mention_totals(ms, ["ingredient"]).filter(F.col("n") >= min_count)
-              .orderBy(_exact_avg(), F.col("ingredient")).limit(k).select("ingredient"))
-    rows = ms.join(F.broadcast(chosen), "ingredient", "left_semi").withColumn(
-        "month", F.date_format("created_at", "yyyy-MM")).filter(F.col("month").isNotNull())
-    g = _mention_totals(rows, ["ingredient", "month"])
-    return g.select("ingredient", "month", _avg(half_even, 3).alias("avg_sentiment"), F.col("n").alias("mentions"))
+    """Monthly series of the k ingredients with the lowest mean over all their mentions.
+
+    One pass over the mentions: a rollup gives totals per (ingredient, month) and per
+    ingredient together; the choice is a ranking over the per-ingredient rows, which number
+    no more than the phrase dictionary, so the unpartitioned window stays small."""
+    monthly = ms.withColumn("month", F.date_format("created_at", "yyyy-MM"))
+    g = (_mention_totals(monthly.rollup("ingredient", "month"), None, F.grouping_id().alias("gid"))
+         .filter(F.col("gid") < 3))
+    whole = (F.col("gid") == 1) & (F.col("n") >= min_count)
+    order = Window.orderBy(F.when(whole, _exact_avg()).asc_nulls_last(),
+                           F.when(whole, F.col("ingredient")).asc_nulls_last())
+    ranked = g.withColumn("__rank", F.when(whole, F.row_number().over(order)))
+    chosen = ranked.withColumn("__rank", F.max("__rank").over(Window.partitionBy("ingredient")))
+    rows = chosen.filter((F.col("gid") == 0) & F.col("month").isNotNull() & (F.col("__rank") <= k))
+    return rows.select("ingredient", "month", _avg(half_even, 3).alias("avg_sentiment"),
+                       F.col("n").alias("mentions"))
 
 
 def post_explorer_from(ms: DataFrame) -> DataFrame:

@@ -215,3 +215,35 @@ def test_streams_equal_batch(spark, sf0001):
                             f"{run}/reviews", f"{run}/quarantine", f"{run}/ck2")
     batch = s.reviews.select(*star.STAR_REVIEW_COLUMNS)
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def test_worst_ingredient_trend_brute_force(spark, sf001):
+    from brute_force_rules import round_half_even
+
+    scored = posts.Posts(spark, sf001).scored
+    got = {(r.ingredient, r.month): (r.avg_sentiment, r.mentions)
+           for r in posts.worst_ingredient_trend_from(scored).collect()}
+    rows = scored.select("ingredient", "created_at", "sentiment_score").collect()
+    totals: dict = {}
+    for r in rows:
+        n, s4 = totals.get(r.ingredient, (0, 0))
+        totals[r.ingredient] = (n + 1, s4 + round(r.sentiment_score * 10_000))
+    eligible = sorted((Fraction(s4, n), ing) for ing, (n, s4) in totals.items() if n >= 20)
+    chosen = {ing for _, ing in eligible[:8]}
+    monthly: dict = {}
+    for r in rows:
+        if r.ingredient in chosen and r.created_at is not None:
+            key = (r.ingredient, r.created_at.strftime("%Y-%m"))
+            n, s4 = monthly.get(key, (0, 0))
+            monthly[key] = (n + 1, s4 + round(r.sentiment_score * 10_000))
+    want = {k: (Decimal(str(float(round_half_even(Fraction(s4, n * 10_000), 3)))).quantize(Decimal("0.001")), n)
+            for k, (n, s4) in monthly.items()}
+    assert got == want
+
+
+def test_decision_rate_rollup_adds_up(spark, sf001):
+    d = drivers.Drivers(spark, sf001)
+    got = {r.segment: r for r in drivers.decision_rate_by_segment_from(d.decided).collect()}
+    assert got["all"].review_count == d.decided.count()
+    assert got["all"].review_count == sum(r.review_count for s, r in got.items() if s != "all")
+    assert got["all"].decision_count == d.decided.filter(F.size("decision_sentences") > 0).count()
