@@ -113,7 +113,10 @@ class Star:
         """Fact rows with the product attributes the reports group by."""
         p = self.star_products.select("product_id", "brand_name", "product_name",
                                       "secondary_category", "price_usd")
-        return self._get("joined", lambda: self.reviews.join(p, "product_id", "inner"))
+        # The inner join on the dimension's unique key already keeps exactly the fact rows
+        # (the semi join that defines star_reviews would repeat the same join).
+        facts = self.scored_reviews().select(*STAR_REVIEW_COLUMNS)
+        return self._get("joined", lambda: facts.join(p, "product_id", "inner"))
 
 
 # --- load (writes) ---------------------------------------------------------------------
