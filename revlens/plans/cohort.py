@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.numeric import half_up
 from revlens.operators.taxonomy import first_category, load_family, term_hit
-from revlens.plans.reviews import clean_products_from, clean_reviews_from
+from revlens.plans.reviews import CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL, clean_products_from, clean_reviews_from
 from revlens.sources.tables import read_table
 
 FLAGS = ["ingredient", "authority", "price", "result", "brand"]
@@ -26,6 +26,23 @@ def cohort_products_from(products: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return products.filter(F.coalesce(by_category, F.lit(False)) | by_active).select("product_id")
 
 
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under their names):
+# reviews of cohort products, for comparison in tests.
+COHORT_REVIEWS_SQL = f"""
+WITH products AS ({CLEAN_PRODUCTS_SQL}),
+reviews AS ({CLEAN_REVIEWS_SQL}),
+cohort AS (
+    SELECT p.product_id FROM products p
+    WHERE p.tertiary_category IN (SELECT pattern FROM keyword_taxonomy WHERE family = 'cohort_tertiary')
+       OR EXISTS (SELECT 1 FROM keyword_taxonomy k
+                  WHERE k.family = 'cohort_active' AND contains(lower(p.ingredients), k.pattern))
+)
+SELECT r.review_id, r.product_id, r.rating, r.is_recommended, r.skin_type, r.review_text, r.submission_time
+FROM reviews r
+WHERE r.product_id IN (SELECT product_id FROM cohort)
+"""
+
+
 def cohort_reviews_from(clean: DataFrame, products: DataFrame, taxonomy: DataFrame) -> DataFrame:
     cohort = clean.join(cohort_products_from(products, taxonomy), "product_id", "left_semi")
     return cohort.select("review_id", "product_id", "rating", "is_recommended", "skin_type", "review_text",

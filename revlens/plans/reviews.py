@@ -382,6 +382,22 @@ def product_ingredient_hits_from(products: DataFrame, taxonomy: DataFrame) -> Da
     return products.select("product_id", category_hits(F.col("ingredients"), fam).alias("found_ingredients"))
 
 
+# Reference SQL (DuckDB dialect) of the dictionary hits per product, for comparison in tests.
+PRODUCT_INGREDIENT_HITS_SQL = f"""
+WITH p AS ({CLEAN_PRODUCTS_SQL}),
+hits AS (
+    SELECT p.product_id, k.category, min(k.priority) AS priority
+    FROM p JOIN keyword_taxonomy k
+      ON k.family = 'ingredient_dict' AND contains(lower(p.ingredients), k.pattern)
+    GROUP BY p.product_id, k.category
+)
+SELECT p.product_id,
+       coalesce((SELECT list(h.category ORDER BY h.priority, h.category) FROM hits h
+                 WHERE h.product_id = p.product_id), CAST([] AS VARCHAR[])) AS found_ingredients
+FROM p
+"""
+
+
 # --- sentiment and enrichment --------------------------------------------------------
 
 def score_reviews(clean: DataFrame, lexicon: DataFrame) -> DataFrame:

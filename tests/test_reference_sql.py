@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from conftest import data_root
-from revlens.plans import drivers, posts, reviews
+from revlens.plans import cohort, drivers, posts, reviews
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -102,3 +102,19 @@ def test_segment_counts_matches_sql(spark, name):
     got = spark_rows(drivers.segment_counts(spark, folder))
     want = duck_rows(folder, drivers.SEGMENT_COUNTS_SQL, ["review_rows", "product_catalog", "keyword_taxonomy"])
     assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_product_ingredient_hits_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(reviews.product_ingredient_hits(spark, folder))
+    want = duck_rows(folder, reviews.PRODUCT_INGREDIENT_HITS_SQL, ["product_catalog", "keyword_taxonomy"])
+    assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_cohort_reviews_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(cohort.cohort_reviews(spark, folder))
+    want = duck_rows(folder, cohort.COHORT_REVIEWS_SQL, ["review_rows", "product_catalog", "keyword_taxonomy"])
+    assert normalised(got) == normalised(want)
