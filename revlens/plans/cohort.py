@@ -43,6 +43,29 @@ WHERE r.product_id IN (SELECT product_id FROM cohort)
 """
 
 
+# Reference SQL (DuckDB dialect) of the five signal flags on cohort reviews, for comparison in tests.
+COHORT_SIGNALS_SQL = f"""
+WITH c AS ({COHORT_REVIEWS_SQL})
+SELECT c.review_id, c.rating, c.is_recommended, c.skin_type,
+    CASE WHEN EXISTS (SELECT 1 FROM keyword_taxonomy k
+                      WHERE k.family = 'cohort_signal' AND k.kind = 'substring' AND k.category = 'ingredient'
+                        AND contains(lower(c.review_text), k.pattern)) THEN 1 ELSE 0 END AS ingredient,
+    CASE WHEN EXISTS (SELECT 1 FROM keyword_taxonomy k
+                      WHERE k.family = 'cohort_signal' AND k.kind = 'substring' AND k.category = 'authority'
+                        AND contains(lower(c.review_text), k.pattern)) THEN 1 ELSE 0 END AS authority,
+    CASE WHEN EXISTS (SELECT 1 FROM keyword_taxonomy k
+                      WHERE k.family = 'cohort_signal' AND k.kind = 'substring' AND k.category = 'price'
+                        AND contains(lower(c.review_text), k.pattern)) THEN 1 ELSE 0 END AS price,
+    CASE WHEN EXISTS (SELECT 1 FROM keyword_taxonomy k
+                      WHERE k.family = 'cohort_signal' AND k.kind = 'substring' AND k.category = 'result'
+                        AND contains(lower(c.review_text), k.pattern)) THEN 1 ELSE 0 END AS result,
+    CASE WHEN EXISTS (SELECT 1 FROM keyword_taxonomy k
+                      WHERE k.family = 'cohort_signal' AND k.kind = 'regex' AND k.category = 'brand'
+                        AND regexp_matches(lower(c.review_text), k.pattern)) THEN 1 ELSE 0 END AS brand
+FROM c
+"""
+
+
 def cohort_reviews_from(clean: DataFrame, products: DataFrame, taxonomy: DataFrame) -> DataFrame:
     cohort = clean.join(cohort_products_from(products, taxonomy), "product_id", "left_semi")
     return cohort.select("review_id", "product_id", "rating", "is_recommended", "skin_type", "review_text",

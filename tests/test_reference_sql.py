@@ -118,3 +118,11 @@ def test_cohort_reviews_matches_sql(spark, name):
     got = spark_rows(cohort.cohort_reviews(spark, folder))
     want = duck_rows(folder, cohort.COHORT_REVIEWS_SQL, ["review_rows", "product_catalog", "keyword_taxonomy"])
     assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_cohort_signals_matches_sql(spark, name):
+    folder = folder_of(name)
+    got = spark_rows(cohort.cohort_signals(spark, folder))
+    want = duck_rows(folder, cohort.COHORT_SIGNALS_SQL, ["review_rows", "product_catalog", "keyword_taxonomy"])
+    assert normalised(got) == normalised(want)
