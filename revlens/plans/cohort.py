@@ -84,6 +84,38 @@ def _rates() -> list:
     return [half_up(F.sum(c), F.count(F.lit(1)), 4, "decimal(12,4)").alias(f"{c}_rate") for c in RATE_ORDER]
 
 
+# Reference SQL (DuckDB dialect) of the flag rates and sums over the cohort, for comparison in tests.
+# Rates are half-up to 4 decimals in integer arithmetic: floor((2 * 10^4 * hits + n) / (2n)) / 10^4.
+SIGNAL_OVERALL_SQL = f"""
+SELECT CAST(CAST((2 * 10000 * sum(ingredient) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS ingredient_rate,
+       CAST(CAST((2 * 10000 * sum(price) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS price_rate,
+       CAST(CAST((2 * 10000 * sum(result) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS result_rate,
+       CAST(CAST((2 * 10000 * sum(authority) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS authority_rate,
+       CAST(CAST((2 * 10000 * sum(brand) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS brand_rate,
+       count(*) AS total_reviews
+FROM ({COHORT_SIGNALS_SQL})
+"""
+
+SIGNAL_BY_SKIN_TYPE_SQL = f"""
+SELECT skin_type,
+       CAST(CAST((2 * 10000 * sum(ingredient) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS ingredient_rate,
+       CAST(CAST((2 * 10000 * sum(price) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS price_rate,
+       CAST(CAST((2 * 10000 * sum(result) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS result_rate,
+       CAST(CAST((2 * 10000 * sum(authority) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS authority_rate,
+       CAST(CAST((2 * 10000 * sum(brand) + count(*)) // (2 * count(*)) AS DECIMAL(18, 4)) * 0.0001 AS DECIMAL(12, 4)) AS brand_rate,
+       count(*) AS sample_size
+FROM ({COHORT_SIGNALS_SQL})
+WHERE skin_type IS NOT NULL
+GROUP BY skin_type
+"""
+
+SIGNAL_TOTALS_SQL = f"""
+SELECT sum(ingredient) AS ingredient, sum(authority) AS authority, sum(price) AS price,
+       sum(result) AS result, sum(brand) AS brand, count(*) AS total_reviews
+FROM ({COHORT_SIGNALS_SQL})
+"""
+
+
 def signal_overall_from(signals: DataFrame) -> DataFrame:
     return signals.agg(*_rates(), F.count(F.lit(1)).alias("total_reviews"))
 

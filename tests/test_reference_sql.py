@@ -126,3 +126,14 @@ def test_cohort_signals_matches_sql(spark, name):
     got = spark_rows(cohort.cohort_signals(spark, folder))
     want = duck_rows(folder, cohort.COHORT_SIGNALS_SQL, ["review_rows", "product_catalog", "keyword_taxonomy"])
     assert normalised(got) == normalised(want)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (cohort.signal_overall, cohort.SIGNAL_OVERALL_SQL),
+    (cohort.signal_by_skin_type, cohort.SIGNAL_BY_SKIN_TYPE_SQL),
+    (cohort.signal_totals, cohort.SIGNAL_TOTALS_SQL),
+])
+def test_cohort_rates_match_sql(spark, sf001, query, sql):
+    got = spark_rows(query(spark, sf001))
+    want = duck_rows(sf001, sql, ["review_rows", "product_catalog", "keyword_taxonomy"])
+    assert normalised(got) == normalised(want)
