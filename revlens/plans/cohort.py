@@ -116,6 +116,30 @@ FROM ({COHORT_SIGNALS_SQL})
 """
 
 
+# Reference SQL (DuckDB dialect) of satisfaction per primary driver, for comparison in tests.
+# Means are half-up to 2 decimals in integer arithmetic: floor((2 * 100 * sum + n) / (2n)) / 100.
+DRIVER_SATISFACTION_SQL = f"""
+WITH d AS (
+    SELECT *,
+        CASE WHEN ingredient = 1 AND brand = 0 AND authority = 0 THEN 'ingredient_driven'
+             WHEN brand = 1 AND ingredient = 0 AND authority = 0 THEN 'brand_driven'
+             WHEN authority = 1 THEN 'authority_influenced'
+             WHEN price = 1 AND ingredient = 0 THEN 'price_motivated'
+             WHEN result = 1 AND ingredient = 0 THEN 'result_focused'
+             ELSE 'mixed_or_none' END AS primary_driver
+    FROM ({COHORT_SIGNALS_SQL})
+)
+SELECT primary_driver,
+       CAST(CAST((2 * 100 * sum(rating) + count(rating)) // (2 * count(rating)) AS DECIMAL(18, 2)) * 0.01
+            AS DECIMAL(12, 2)) AS avg_rating,
+       CAST(CAST((2 * 100 * sum(CAST(is_recommended AS INTEGER)) + count(is_recommended))
+                 // (2 * count(is_recommended)) AS DECIMAL(18, 2)) * 0.01 AS DECIMAL(12, 2)) AS recommend_rate,
+       count(*) AS review_count
+FROM d
+GROUP BY primary_driver
+"""
+
+
 def signal_overall_from(signals: DataFrame) -> DataFrame:
     return signals.agg(*_rates(), F.count(F.lit(1)).alias("total_reviews"))
 

@@ -132,6 +132,7 @@ def test_cohort_signals_matches_sql(spark, name):
     (cohort.signal_overall, cohort.SIGNAL_OVERALL_SQL),
     (cohort.signal_by_skin_type, cohort.SIGNAL_BY_SKIN_TYPE_SQL),
     (cohort.signal_totals, cohort.SIGNAL_TOTALS_SQL),
+    (cohort.driver_satisfaction, cohort.DRIVER_SATISFACTION_SQL),
 ])
 def test_cohort_rates_match_sql(spark, sf001, query, sql):
     got = spark_rows(query(spark, sf001))
