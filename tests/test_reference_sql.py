@@ -134,7 +134,9 @@ def test_cohort_signals_matches_sql(spark, name):
     (cohort.signal_totals, cohort.SIGNAL_TOTALS_SQL),
     (cohort.driver_satisfaction, cohort.DRIVER_SATISFACTION_SQL),
 ])
-def test_cohort_rates_match_sql(spark, sf001, query, sql):
-    got = spark_rows(query(spark, sf001))
-    want = duck_rows(sf001, sql, ["review_rows", "product_catalog", "keyword_taxonomy"])
+@pytest.mark.parametrize("name", FOLDERS)
+def test_cohort_rates_match_sql(spark, name, query, sql):
+    folder = folder_of(name)
+    got = spark_rows(query(spark, folder))
+    want = duck_rows(folder, sql, ["review_rows", "product_catalog", "keyword_taxonomy"])
     assert normalised(got) == normalised(want)
