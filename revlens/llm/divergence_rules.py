@@ -27,8 +27,8 @@ CLASSES = {"lower": r"[a-z]+", "white": rf"[{WHITE_CLASS}]+", "stops": r"[.,;:?'
 MIN_WORDS = 50
 MAX_REPEATED = 50       # percent of words inside repeated windows
 WINDOW = 3
-CHAR_LIMIT, CHAR_MIN = 0.25, 200       # distance, and characters from which it counts
-WORD_LIMIT, WORD_MIN = 0.45, 100       # distance, and words from which it counts
+CHAR_LIMIT, CHAR_MIN = 0.20, 400       # distance, and characters from which it counts
+WORD_LIMIT, WORD_MIN = 0.40, 100       # distance, and words from which it counts
 
 
 def _repeated_words(words: Column) -> Column:
