@@ -1,20 +1,73 @@
-"""Prepare a text corpus for training: the stages, in order, and how to run them."""
+"""Prepare a text corpus for training: the stages, in order, and how to run them.
+
+Every stage takes (spark, docs, folder), with `docs` as the stage before left it and `folder`
+for the labels and the benchmark, and returns a DataFrame. All but the last return the columns
+of the documents. Empty tables pass through; columns of any other name are kept as they are.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import line_dedup
+from revlens.llm import decontamination, line_dedup, packing, token_groups, toxicity
+from revlens.llm.rows import read, row_key, sized
+from revlens.session import checkpoint_dir
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose toxicity score stays below the threshold. Empty and null texts are scored too."""
+    model = toxicity.model_for(docs, read(spark, folder, "labels"))
+    rows = docs.select(F.struct("*").alias("document"), F.coalesce("text", F.lit("")).alias("body"))
+    return model.score(rows).filter(F.col("score") < toxicity.THRESHOLD).select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds already."""
-    return line_dedup.dedup_lines(docs).select(F.col("document").withField("text", F.col("kept_text")).alias("d")).select("d.*")
+    """Documents without the lines that one with a smaller id holds already. Null texts become empty."""
+    kept = line_dedup.dedup_lines(docs)
+    document = F.col("document").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast("long"))
+    return kept.select(document.alias("document")).select("document.*")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the smallest id of each group of near copies: five-word shingles, similarity 0.8.
+
+    Rows that repeat an id stay or go together. Documents without words or without an id stay.
+    """
+    linked = token_groups.link_similar(docs, percent=80, size=5)
+    copies = linked.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias("doc_id")).distinct()
+    return docs.join(sized(copies), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no item of the benchmark."""
+    key = row_key(F.col("doc_id"), F.col("text"))
+    found = decontamination.find_items(docs.select(key.alias("key"), "text"), read(spark, folder, "benchmark"), id_col="key")
+    leaks = sized(found.select(F.col("id").alias("leak")).distinct())
+    return docs.join(leaks, key == F.col("leak"), "left_anti")
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Where every piece of every document goes in the training sequences."""
+    return packing.pack_documents(docs, packing.default_tokenizer())
 
 
-STAGES = [("line dedup", drop_shared_lines)]
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("line dedup", drop_shared_lines),
+    ("n-gram jaccard join", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("best-fit packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Run all stages over the documents in `folder`; each result is kept in the shared folder."""
+    docs = read(spark, folder, "documents")
+    path = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    for k, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, folder).write.parquet(f"{path}/{k}")
+        docs = spark.read.parquet(f"{path}/{k}")
+    return docs

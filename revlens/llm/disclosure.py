@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.rows import read, row_key, saved
+from revlens.llm.rows import read, row_key, saved, sized
 
 # Possessive groups: same matches as greedy ones here, and no recursion on long runs.
 PATTERNS = {
@@ -29,7 +29,6 @@ CONTEXT_CHARS = 60      # how far from an entity a term still counts as standing
 MIN_SUPPORT = 3         # documents in which a term must stand near the same entity
 GENERALISE_AT = 0.90    # share of the entity's self-information
 REMOVE_AT = 0.97
-BROADCAST_TERMS = 200_000
 SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
 
 
@@ -104,9 +103,7 @@ def disclosing_terms(texts: DataFrame, found: DataFrame, context: int = CONTEXT_
     near = _near_terms(found, context).select("key.id", "entity", "term").distinct()
     pairs = saved(near.groupBy("entity", "term").agg(F.count("*").alias("near_docs"))
                   .filter(F.col("near_docs") >= min_support))
-    terms = saved(pairs.select("term").distinct())
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
+    terms = sized(pairs.select("term").distinct())
     term_docs = (texts.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("body"), F.lit(TERM), F.lit(0)))).alias("term"))
         .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_docs")))

@@ -12,6 +12,7 @@ from revlens.session import checkpoint_dir
 # ASCII white space, as a character set for trim and as the inside of a regex class.
 WHITE = " \t\n\x0b\f\r"
 WHITE_CLASS = r"\x20\x09-\x0D"
+BROADCAST_ROWS = 300_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,3 +37,12 @@ def saved(df: DataFrame) -> DataFrame:
     """The same rows, kept in the shared checkpoint folder, with the lineage cut there."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Like saved(), and marked for broadcast if it turned out to have at most `rows` rows.
+
+    A larger table joins by shuffle.
+    """
+    df = saved(df)
+    return F.broadcast(df) if df.count() <= rows else df
