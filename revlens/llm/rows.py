@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import revlens
 from revlens.session import checkpoint_dir
 
 # ASCII white space, as a character set for trim and as the inside of a regex class.
@@ -16,6 +18,10 @@ BROADCAST_ROWS = 300_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the folder. From here on, Python workers also find this package where the driver did."""
+    root, env = os.path.dirname(os.path.dirname(revlens.__file__)), spark.sparkContext.environment
+    if root not in env.get("PYTHONPATH", "").split(os.pathsep):
+        env["PYTHONPATH"] = os.pathsep.join(filter(None, [root, env.get("PYTHONPATH")]))
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
@@ -39,10 +45,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Like saved(), and marked for broadcast if it turned out to have at most `rows` rows.
+def sized(df: DataFrame, weight: Column | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Like saved(), and marked for broadcast if it turned out to be small enough.
 
-    A larger table joins by shuffle.
+    Small means at most `limit` rows, or `limit` in all of `weight`, for rows that hold
+    arrays. A larger table joins by shuffle.
     """
     df = saved(df)
-    return F.broadcast(df) if df.count() <= rows else df
+    total = df.agg(F.count("*") if weight is None else F.sum(weight)).first()[0] or 0
+    return F.broadcast(df) if total <= limit else df

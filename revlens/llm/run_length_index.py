@@ -18,7 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.rows import read, row_key, saved, sized
@@ -144,7 +144,8 @@ def _cut(texts: DataFrame, blocks: DataFrame, length: int, crowded: int) -> Data
     A finer anchor is what all windows of the piece have in common, so equal windows still meet.
     """
     kind = texts.schema["key"].dataType.simpleString()
-    wanted = sized(blocks.groupBy("key").agg(F.collect_set(F.struct("anchor", "block", "low", "high", "place", "n")).alias("blocks")))
+    wanted = saved(blocks.groupBy("key").agg(F.collect_set(F.struct("anchor", "block", "low", "high", "place", "n")).alias("blocks")))
+    texts = texts.join(sized(wanted.select("key")), "key", "left_semi")
 
     def cut(batches):
         for batch in batches:
@@ -207,18 +208,38 @@ def _matches(blocks: DataFrame, length: int) -> DataFrame:
     return grouped.mapInArrow(index, "anchor long, block long, from long, to long")
 
 
+def _merged(ranges: Column) -> Column:
+    """Sorted ranges with those that touch or overlap made one."""
+    kind = "array<struct<low:bigint,high:bigint>>"
+
+    def step(acc: Column, r: Column) -> Column:
+        apart = r["low"] > acc["high"]
+        return F.struct(F.when(apart, r["low"]).otherwise(acc["low"]).alias("low"), F.greatest(acc["high"], r["high"]).alias("high"),
+                        F.when(apart, F.concat(acc["done"], F.array(F.struct(acc["low"].alias("low"), acc["high"].alias("high")))))
+                        .otherwise(acc["done"]).alias("done"))
+
+    start = F.struct(F.get(ranges, F.lit(0))["low"].alias("low"), F.get(ranges, F.lit(0))["high"].alias("high"), F.array().cast(kind).alias("done"))
+    return F.aggregate(ranges, start, step, lambda acc: F.concat(acc["done"], F.array(F.struct(acc["low"].alias("low"), acc["high"].alias("high")))))
+
+
 def repeated_ranges(texts: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
-    """key and ranges (array of low, high: bytes, end exclusive, in any order) to remove from `texts` (key, body)."""
+    """key and ranges (low, high: bytes, end exclusive, in order and apart) to remove from `texts` (key, body)."""
     anchors = _anchors(texts, length)
     again = saved(anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("block").alias("a"), F.max("block").alias("b"))
                   .filter("n > 1").select("anchor", "n", (F.col("a") != F.col("b")).alias("mixed")))
     found = saved(anchors.join(again, "anchor"))
     whole = found.filter("not mixed").select("key", "low", (F.col("high") + length).alias("high"))
-    pieces = _cut(texts, found.filter("mixed"), length, crowded)
-    matches = saved(_matches(pieces, length))
-    partly = (pieces.select("key", "anchor", "block", "low").join(matches, ["anchor", "block"])
+    mixed = found.filter("mixed").drop("mixed")
+    matches = saved(_matches(_cut(texts, mixed, length, crowded), length))
+    # blocks left whole are known by now; only the finer ones have to be cut again
+    pieces = mixed.filter(F.col("n") < crowded).select("key", "anchor", "block", "low")
+    fine = mixed.filter(F.col("n") >= crowded)
+    if not fine.isEmpty():
+        pieces = pieces.union(_cut(texts, fine, length, crowded).select("key", "anchor", "block", "low"))
+    partly = (pieces.join(matches, ["anchor", "block"])
               .select("key", (F.col("low") + F.col("from")).alias("low"), (F.col("low") + F.col("to") + length).alias("high")))
-    return whole.union(partly).groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+    ranges = whole.union(partly).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("ranges"))
+    return ranges.select("key", _merged(F.col("ranges")).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
@@ -231,17 +252,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     body = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(row_key(F.col(id_col), body).alias("key"), body.alias("body"))
-    ranges = sized(repeated_ranges(texts, length, crowded))
+    ranges = sized(repeated_ranges(texts, length, crowded), F.size("ranges"))
 
     def strip(batches):
         for batch in batches:
             kept, counts = [], []
             for body, own in zip(batch["body"], batch["ranges"]):
                 data, out, at, spans = body.as_py().encode(), [], 0, 0
-                for low, high in sorted((r["low"], r["high"]) for r in own.as_py() or ()):
-                    spans += low > at or not spans
-                    out.append(data[at:max(low, at)])
-                    at = max(at, high)
+                for r in own.as_py() or ():
+                    spans += 1
+                    out.append(data[at:r["low"]])
+                    at = r["high"]
                 kept.append(b"".join([*out, data[at:]]))
                 counts.append((len(data), len(data) - len(kept[-1]), spans))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts))],

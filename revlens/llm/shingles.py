@@ -91,6 +91,16 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     return span_hash(running, at, np.minimum(at + size, last)), at + size <= last
 
 
+def shingle_counts(batches, size: int, counters: int) -> np.ndarray:
+    """Occurrences of all shingles of the texts in `body`, by the last bits of their hash."""
+    counts = np.zeros(counters, np.int64)
+    for batch in batches:
+        for _, data, starts in text_blocks(batch["body"]):
+            hashes, whole = shingle_hashes(*word_hashes(data, starts), size)
+            counts += np.bincount((hashes[whole] & U(counters - 1)).astype(np.int64), minlength=counters)
+    return counts
+
+
 def shingle_sets(column, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row and sorted distinct shingle hashes of each text. A shorter text is one shingle, one without words none."""
     for row, data, starts in text_blocks(column):

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected
-from revlens.llm.rows import read, saved
-from revlens.llm.shingles import U, mix, shingle_sets
+from revlens.llm.rows import read, saved, sized
+from revlens.llm.shingles import U, mix, shingle_counts, shingle_sets
 
 PERCENT = 90
 SHINGLE = 3
@@ -28,12 +28,7 @@ CHUNK = 1 << 12
 def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """Rarity level of each counter, from the shingles of all texts. Levels are logarithmic."""
     def tally(batches):
-        counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for _, found in shingle_sets(batch["body"], size):
-                counts += np.bincount(found & U(BUCKETS - 1), minlength=BUCKETS) if len(found) > BUCKETS // 8 else 0
-                if len(found) <= BUCKETS // 8:
-                    np.add.at(counts, found & U(BUCKETS - 1), 1)
+        counts = shingle_counts(batches, size, BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS // CHUNK)), pa.array([c.tobytes() for c in counts.reshape(-1, CHUNK)])],
                                          ["chunk", "counts"])
 
@@ -92,7 +87,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "tokens"])
 
     pairs = saved(pairs.distinct())
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = sized(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     whole = saved(texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {kind}, tokens array<long>")
                   .select("id", "tokens").dropDuplicates(["id"]))
     both = (pairs.join(whole.select(F.col("id").alias("a"), F.col("tokens").alias("s")), "a")
@@ -112,9 +107,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     rows = saved(_sketches(texts, size, percent, _frequencies(texts, size)))
     key = ["size", "one", "two"]
-    classes = saved(rows.filter("size > 0").groupBy(*key).agg(F.min("id").alias("leader"), F.first("rare").alias("rare")))
-    tokens = (classes.filter(F.col("leader").isNotNull())
-              .select(F.col("leader").alias("id"), "size", F.posexplode("rare").alias("place", "token")))
+    classes = saved(rows.filter("size > 0").groupBy(*key).agg(F.min("id").alias("leader")))
+    leaders = sized(classes.select(F.col("leader").alias("id"), *key))
+    tokens = rows.join(leaders, ["id", *key], "left_semi").select("id", "size", F.posexplode("rare").alias("place", "token"))
     # the smaller set of a pair needs only this many of its shingles in the matrix
     short = F.col("size") - _needed(F.col("size"), F.col("size"), percent) + 1
     common = saved(tokens.groupBy("token").agg(F.count("*").alias("n"), F.min(F.when(F.col("place") < short, F.struct("place", "id", "size"))).alias("hub"))
