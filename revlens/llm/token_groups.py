@@ -77,6 +77,10 @@ def _possible(q: str, x: str, percent: int) -> Column:
     return (100 * F.col(f"{x}.size") >= percent * F.col(f"{q}.size")) & (left >= _needed(F.col(f"{q}.size"), F.col(f"{x}.size"), percent))
 
 
+def _pairs(a: Column, b: Column, rows: DataFrame) -> DataFrame:
+    return rows.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough, by exact count."""
     kind = texts.schema["id"].dataType.simpleString()
@@ -86,10 +90,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             found = [s.astype(np.int64) for _, s in shingle_sets(batch["body"], size)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "tokens"])
 
-    pairs = saved(pairs.distinct())
+    pairs = sized(pairs)
     wanted = sized(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     whole = saved(texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {kind}, tokens array<long>")
-                  .select("id", "tokens").dropDuplicates(["id"]))
+                  .select("id", "tokens"))
     both = (pairs.join(whole.select(F.col("id").alias("a"), F.col("tokens").alias("s")), "a")
             .join(whole.select(F.col("id").alias("b"), F.col("tokens").alias("t")), "b"))
     shared = F.size(F.array_intersect("s", "t"))
@@ -117,7 +121,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     tokens = saved(tokens.join(common, "token"))
     other = tokens.select("id", "hub", F.struct("size", "place").alias("q"), F.col("hub").alias("x"))
     near = other.filter((F.col("id") != F.col("hub.id")) & (
-        _possible("q", "x", percent) | _possible("x", "q", percent))).select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+        _possible("q", "x", percent) | _possible("x", "q", percent)))
+    near = saved(_pairs(F.col("id"), F.col("hub.id"), near))
     links = saved(_similar(near, texts, size, percent))
     groups = connected(links)
 
@@ -132,7 +137,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     opened = (asked.select("token", "other", F.struct("id", "size", "place").alias("q"))
               .join(member.select("token", F.col("component").alias("other"), F.struct("id", "size", "place").alias("x")), ["token", "other"])
               .filter((F.col("x.size") <= F.col("q.size")) & _possible("q", "x", percent)))
-    more = _similar(opened.select(F.col("q.id").alias("a"), F.col("x.id").alias("b")), texts, size, percent)
+    opened = _pairs(F.col("q.id"), F.col("x.id"), opened).join(near, ["a", "b"], "left_anti")
+    more = _similar(opened, texts, size, percent)
     final = connected(links.union(more))
     named = classes.join(final.withColumnRenamed("id", "leader"), "leader", "left").select(
         *key, F.coalesce("component", "leader").alias("component_id"))
