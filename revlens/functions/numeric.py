@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from revlens.functions.text import strip_ws
+
 D38 = "decimal(38,0)"
 
 
@@ -64,20 +66,26 @@ def round_half_up(x: Column, scale: int, out_type: str | None = None) -> Column:
     return F.round(x, scale).cast(out_type or f"decimal(38,{scale})")
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?$"
+
+
 def to_double(text: Column) -> Column:
-    """Text read as a finite double, else null."""
-    d = text.try_cast("double")
-    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) < 1e15), d)
+    """Trimmed text read as a finite number, else null. Suffixes such as in '4d' are no numbers."""
+    v = strip_ws(text)
+    d = F.when(v.rlike(NUMBER), v.try_cast("double"))
+    return F.when(F.abs(d) < float("inf"), d)
 
 
 def to_whole_number(text: Column, low: int | None = None, high: int | None = None) -> Column:
     """Trimmed text read as a number, kept only when it is a whole number (within bounds).
 
-    '4', '4.0', ' 4 ' -> 4; '4.5', 'five', '4 stars', '' -> null."""
-    d = to_double(F.trim(text))
-    ok = d.isNotNull() & (d == F.floor(d))
+    '4', '4.0', ' 4 ' -> 4; '4.5', 'five', '4 stars', '' -> null. All 64-bit numbers are exact;
+    larger ones are null."""
+    v = strip_ws(text)
+    d = F.when(v.rlike(NUMBER), v.try_cast("decimal(38,18)"))
+    ok = d == F.floor(d)
     if low is not None:
         ok = ok & (d >= low)
     if high is not None:
         ok = ok & (d <= high)
-    return F.when(ok, d.cast("long"))
+    return F.when(ok, d.try_cast("long"))

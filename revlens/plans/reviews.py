@@ -65,8 +65,8 @@ def typed_review_fields(rows: DataFrame) -> DataFrame:
         F.date_format(ts, "yyyy-MM").alias("year_month"),
         strip_ws(F.col("review_text")).alias("review_text"),
         clean_skin_type(F.col("skin_type")).alias("skin_type"),
-        to_whole_number(F.col("total_pos_feedback_count")).cast("int").alias("pos_feedback"),
-        to_whole_number(F.col("total_neg_feedback_count")).cast("int").alias("neg_feedback"),
+        to_whole_number(F.col("total_pos_feedback_count")).try_cast("int").alias("pos_feedback"),
+        to_whole_number(F.col("total_neg_feedback_count")).try_cast("int").alias("neg_feedback"),
         F.col("product_name").alias("review_product_name"),
         F.col("brand_name").alias("review_brand_name"),
     )

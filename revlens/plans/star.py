@@ -264,14 +264,25 @@ def monthly_trend_from(reviews: DataFrame) -> DataFrame:
 
 def rolling_mean_of_means(sum_col: str, count_col: str, unit: int, order: list, partition: list | None,
                           rows: int, scale: int) -> F.Column:
-    """Mean of the last `rows` group means (a ROWS frame over the groups present), half-up.
-
-    Each mean sum/(count*unit) is carried as floor(mean * 10^18) in integers, so the
-    rounding works on an 18-decimal value rather than on a double."""
-    q = F.call_function("div", (F.col(sum_col).cast(D38) * F.lit(10 ** 18 // unit).cast(D38)).cast(D38),
-                        F.col(count_col).cast(D38)).cast(D38)
-    w = (Window.partitionBy(*partition) if partition else Window).orderBy(*order).rowsBetween(-(rows - 1), 0)
-    return half_up(F.sum(q).over(w), F.count(F.lit(1)).over(w) * F.lit(10 ** 18).cast(D38), scale)
+    """Mean of the last `rows` group means (of the groups present), half-up.
+
+    The means sum/(count*unit) are brought to one denominator in integers, so only the
+    result is rounded."""
+    w = (Window.partitionBy(*partition) if partition else Window).orderBy(*order)
+    sums = [F.coalesce(F.lag(sum_col, k).over(w), F.lit(0)).cast(D38) for k in range(rows)]
+    counts = [F.coalesce(F.lag(count_col, k).over(w), F.lit(1)).cast(D38) for k in range(rows)]
+    present = sum((F.lag(count_col, k).over(w).isNotNull().cast("int") for k in range(rows)), F.lit(0))
+
+    def product(factors: list) -> F.Column:
+        out = F.lit(1).cast(D38)
+        for f in factors:
+            out = (out * f).cast(D38)
+        return out
+
+    total = F.lit(0).cast(D38)
+    for k in range(rows):
+        total = (total + product([sums[k], *counts[:k], *counts[k + 1:]])).cast(D38)
+    return half_up(total, product([*counts, present.cast(D38), F.lit(unit).cast(D38)]), scale)
 
 
 def monthly_trend_rolling_from(reviews: DataFrame) -> DataFrame:
