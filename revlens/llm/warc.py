@@ -142,7 +142,10 @@ def captures_of(spark: SparkSession, path: str) -> DataFrame:
     found = saved(assemble(records).select(page.alias("page_id"), "capture.*"))
     responses = found.filter(F.col("type") == "response").dropDuplicates(["id"]).select(
         F.col("id").alias("refers_to"), F.col("page_id").alias("first"), F.col("bytes").alias("full"), F.col("sha1").alias("full_sha1"))
-    return found.join(responses, "refers_to", "left").select(
+    revisits = found.filter(F.col("type") == "revisit").join(responses, "refers_to", "left")
+    alone = found.filter(F.col("type") == "response").withColumns({
+        "first": F.lit(None).cast("long"), "full": F.lit(None).cast("long"), "full_sha1": F.lit(None).cast("string")})
+    return alone.unionByName(revisits).select(
         "page_id", F.coalesce("full", "bytes").alias("payload_bytes"), F.coalesce("full_sha1", "sha1").alias("payload_digest"),
         F.col("type").alias("record_type"), F.col("first").alias("refers_to"), F.col("target").alias("url"))
 
