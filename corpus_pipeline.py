@@ -34,10 +34,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies: five-word shingles, similarity 0.8.
 
-    Rows that repeat an id stay or go together. Documents without words or without an id stay.
+    Rows that repeat an id stay or go together. Texts without words, such as those that lost
+    all their lines, are copies of each other. Documents without an id stay.
     """
     linked = token_groups.link_similar(docs, percent=80, size=5)
-    copies = linked.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias("doc_id")).distinct()
+    blank = linked.filter("n_shingles = 0").agg(F.min("id")).first()[0]
+    again = (F.col("n_shingles") == 0) & (F.col("id") != F.lit(blank).cast("long"))
+    copies = linked.filter((F.col("id") != F.col("component_id")) | again).select(F.col("id").alias("doc_id")).distinct()
     return docs.join(sized(copies), "doc_id", "left_anti").select(docs.columns)
 
 
