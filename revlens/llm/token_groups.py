@@ -82,22 +82,25 @@ def _pairs(a: Column, b: Column, rows: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough, by exact count."""
+    """The pairs (a, b) whose whole sets are similar enough, by exact count.
+
+    The texts travel to their pairs and are hashed there, since texts compress and hashes don't.
+    """
     kind = texts.schema["id"].dataType.simpleString()
 
-    def sets(batches):
+    def compare(batches):
         for batch in batches:
-            found = [s.astype(np.int64) for _, s in shingle_sets(batch["body"], size)]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "tokens"])
+            ok = []
+            for (_, s), (_, t) in zip(shingle_sets(batch["s"], size), shingle_sets(batch["t"], size), strict=True):
+                shared = len(np.intersect1d(s, t, assume_unique=True))
+                ok.append(100 * shared >= percent * (len(s) + len(t) - shared))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
     pairs = sized(pairs)
-    wanted = sized(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    whole = saved(texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {kind}, tokens array<long>")
-                  .select("id", "tokens"))
-    both = (pairs.join(whole.select(F.col("id").alias("a"), F.col("tokens").alias("s")), "a")
-            .join(whole.select(F.col("id").alias("b"), F.col("tokens").alias("t")), "b"))
-    shared = F.size(F.array_intersect("s", "t"))
-    return both.select("a", "b", (100 * shared >= percent * (F.size("s") + F.size("t") - shared)).alias("ok")).filter("ok").select("a", "b")
+    ends = sized(pairs.select("b").distinct())
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("body").alias("s")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("body").alias("t")).join(ends, "b", "left_semi"), "b"))
+    return both.select("a", "b", "s", "t").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
