@@ -31,46 +31,53 @@ CHAR_LIMIT, CHAR_MIN = 0.20, 400       # distance, and characters from which it
 WORD_LIMIT, WORD_MIN = 0.40, 100       # distance, and words from which it counts
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words inside a window of WINDOW words that occurs more than once in the text.
+def _step(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns in a projection of their own, so that what follows doesn't compute them again."""
+    return df.select("*", *(c.alias(k) for k, c in columns.items()))
 
-    Windows are hashed and sorted with their positions, so equal ones are neighbours: the
-    work grows with the text's length, not with its square.
+
+def _with_repeated_words(df: DataFrame) -> DataFrame:
+    """Add n_repeat_words: words inside a window of WINDOW `words` that occurs more than once in the text.
+
+    Most texts repeat no window, which the number of distinct window hashes tells. In the others,
+    hashes are sorted with their positions, so equal ones are neighbours: the work grows with the
+    text's length, not with its square.
     """
-    n = F.size(words)
-    windows = F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, n + 1).alias("b"), F.slice(words, 3, n + 1).alias("c")),
-                          lambda w, i: F.struct(F.xxhash64(w["a"], w["b"], w["c"]).alias("h"), i.alias("i")))
-    ordered = F.sort_array(F.slice(windows, 1, F.greatest(n - WINDOW + 1, F.lit(0))))
-    pairs = F.arrays_zip(ordered.alias("x"), F.slice(ordered, 2, n + 1).alias("y"))
+    n, words = F.size("words"), F.col("words")
+    df = _step(df, windows=F.transform(
+        F.slice(F.arrays_zip(words.alias("a"), F.slice(words, 2, n + 1).alias("b"), F.slice(words, 3, n + 1).alias("c")),
+                1, F.greatest(n - WINDOW + 1, F.lit(0))), lambda w: F.xxhash64(w["a"], w["b"], w["c"])))
+    df = _step(df, ordered=F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
+        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    pairs = F.arrays_zip(F.col("ordered").alias("x"), F.slice("ordered", 2, n + 1).alias("y"))
     twins = F.filter(pairs, lambda p: p["x"]["h"] == p["y"]["h"])
     starts = F.array_distinct(F.flatten(F.transform(twins, lambda p: F.array(p["x"]["i"], p["y"]["i"]))))
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))))
+    inside = F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))))
+    return _step(df, n_repeat_words=F.when(F.col("ordered").isNull(), 0).otherwise(inside).cast("long"))
 
 
 def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts and both histograms of every row; null texts count as empty."""
-    def step(df: DataFrame, **columns: Column) -> DataFrame:
-        return df.select("*", *(c.alias(k) for k, c in columns.items()))
-
     df = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-    df = step(df, words=F.filter(F.split("body", rf"[{WHITE_CLASS}]+"), lambda w: w != ""),
+    df = _step(df, words=F.filter(F.split("body", rf"[{WHITE_CLASS}]+"), lambda w: w != ""),
               lines=F.filter(F.split("body", "\n"), lambda x: x.rlike(rf"[^{WHITE_CLASS}]")))
-    df = step(df, common=F.filter(F.transform("words", lambda w: F.lower(F.rtrim(w, F.lit(".,;:")))), lambda w: w.isin(WORDS)))
+    common = F.filter(F.transform("words", lambda w: F.lower(F.rtrim(w, F.lit(".,;:")))), lambda w: w.isin(WORDS))
+    df = _step(_with_repeated_words(df), common=F.transform(common, lambda w: F.array_position(F.lit(WORDS), w).cast("int")))
     left, sizes = F.col("body"), []
     for name, pattern in CLASSES.items():
-        df = step(df, **{f"no_{name}": F.regexp_replace(left, pattern, "")})
+        df = _step(df, **{f"no_{name}": F.regexp_replace(left, pattern, "")})
         sizes.append(F.length(left) - F.length(f"no_{name}"))
         left = F.col(f"no_{name}")
     sizes.append(F.length(left))
-    tally = [F.size("common") - F.size(F.array_remove("common", w)) for w in WORDS]
+    # a lambda over the words, since as many separate expressions make a method too long to be compiled
+    tally = F.transform(F.sequence(F.lit(1), F.lit(len(WORDS))), lambda k: F.size("common") - F.size(F.array_remove("common", k)))
     return df.select(
         "id", "lang", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("body") - F.length(F.regexp_replace("body", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.length("body").alias("n_chars"), F.array(*sizes).alias("char_counts"),
-        F.array(*tally, F.size("words") - F.size("common")).alias("word_counts"))
+        "n_repeat_words", F.length("body").alias("n_chars"), F.array(*sizes).alias("char_counts"),
+        F.concat(tally, F.array(F.size("words") - F.size("common"))).alias("word_counts"))
 
 
 def _shares(counts: Column) -> Column:
@@ -78,13 +85,21 @@ def _shares(counts: Column) -> Column:
     return F.transform(counts, lambda x: F.coalesce(F.try_divide(x, total), F.lit(0.0)))
 
 
-def js_distance(p: Column, q: Column) -> Column:
-    """Jensen-Shannon distance of two histograms of shares (0 equal, 1 disjoint)."""
-    def half(x: Column, y: Column) -> Column:
-        return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
+def _filled(counts: Column) -> Column:
+    """The bins with a count, and their shares."""
+    return F.filter(F.transform(_shares(counts), lambda p, i: F.struct(p.alias("share"), i.alias("bin"))), lambda x: x["share"] > 0)
+
+
+def js_distance(filled: Column, reference: list[float]) -> Column:
+    """Jensen-Shannon distance of a histogram to a reference (0 equal, 1 disjoint).
+
+    An empty bin adds just the reference's share, so only filled ones are visited.
+    """
+    def term(total: Column, x: Column) -> Column:
+        p, q = x["share"], F.get(F.lit(reference), x["bin"])
+        return total + p * F.log2(2 * p / (p + q)) + F.when(q > 0, q * F.log2(2 * q / (p + q)) - q).otherwise(0.0)
 
-    terms = F.zip_with(p, q, lambda x, y: half(x, y) + half(y, x))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+    return F.sqrt(F.greatest(F.aggregate(filled, F.lit(float(sum(reference))), term) / 2, F.lit(0.0)))
 
 
 def language_references(features: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
@@ -114,14 +129,14 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     references = language_references(features)
 
     def nearest(col: str, k: int) -> Column:
-        shares = _shares(F.col(col))
-        far = [js_distance(shares, F.array(*map(F.lit, r[k]))) for r in references.values()]
+        far = [js_distance(F.col(col), list(r[k])) for r in references.values()]
         return F.least(*far, F.lit(1.0)) if far else F.lit(0.0)
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     strays = ((F.col("n_chars") >= CHAR_MIN) & (F.col("char_distance") > char_limit)
               | (F.col("n_words") >= WORD_MIN) & (F.col("word_distance") > word_limit))
-    return (features.select("*", nearest("char_counts", 0).alias("char_distance"), nearest("word_counts", 1).alias("word_distance"))
+    filled = _step(features, chars=_filled(F.col("char_counts")), common=_filled(F.col("word_counts")))
+    return (_step(filled, char_distance=nearest("chars", 0), word_distance=nearest("common", 1))
             .select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                     (~failed & ~strays).alias("kept"), "char_distance", "word_distance"))
 
