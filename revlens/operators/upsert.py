@@ -1,14 +1,14 @@
-"""Idempotent table writes: insert-if-absent for dimensions, key merge for facts.
+"""Idempotent table writes: insert-if-absent for dimensions, versioned key merge for facts.
 
-Tables are parquet folders under a path the caller passes in. Lineage is cut with a
-reliable `checkpoint()` (in the session's checkpoint folder) before a table is
-rewritten from itself, so a rewrite never reads files it is replacing.
+Tables are parquet folders under a path the caller passes in. Rows that depend on what a
+table holds go through a reliable `checkpoint()` (in the session's checkpoint folder)
+before they are appended to it.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.dedupe import keep_first
@@ -22,45 +22,38 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
+                     partition_col: str | None = None) -> DataFrame:
     """Append the rows whose key is not yet in the table at `path`; return the table.
 
     Re-running with the same rows adds nothing."""
     existing = read_if_exists(spark, path)
-    if existing is None:
-        to_add = rows
-    else:
-        to_add = rows.join(existing.select(*keys), keys, "left_anti")
+    if existing is not None:
+        rows = rows.join(existing.select(*keys), keys, "left_anti").select(*rows.columns)
         checkpoint_dir(spark)
-        to_add = to_add.checkpoint()
-    to_add.write.mode("append").parquet(path)
+        rows = rows.checkpoint()
+    if partition_col:  # few files per partition; a large partition is still split over tasks
+        rows = rows.hint("rebalance", partition_col)
+    writer = rows.write.mode("append")
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
     return spark.read.parquet(path)
 
 
-def merge_on_key(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str],
-                 precedence: list[Column], partition_col: str) -> DataFrame:
-    """Upsert `batch` into the table at `path`, keyed by `key`, partitioned by `partition_col`.
+def latest_versions(table: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
+    """One row per key of a table kept by `merge_on_key`: the greatest version."""
+    return keep_first(table, keys, [F.col(c).desc() for c in version])
 
-    For each key the row first under `precedence` wins among the stored row and the
-    batch rows, so replaying a batch, or a later batch carrying older copies, changes
-    nothing. Only partitions holding a batch row or a stored row of a batch key are
-    rewritten (dynamic partition overwrite); the rest of the table is not touched."""
-    keys = [key] if isinstance(key, str) else list(key)
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        merged = keep_first(batch, keys, precedence)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return spark.read.parquet(path)
-    batch_keys = batch.select(*keys).distinct()
-    hit = existing.join(batch_keys, keys, "left_semi")
-    parts = batch.select(partition_col).union(hit.select(partition_col)).distinct()
-    touched = existing.join(parts, existing[partition_col].eqNullSafe(parts[partition_col]), "left_semi")
-    merged = keep_first(touched.unionByName(batch.select(*existing.columns)), keys, precedence)
-    checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    return spark.read.parquet(path)
+
+def merge_on_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
+                 version: list[str], partition_col: str) -> DataFrame:
+    """Merge `batch` into the table at `path`; return the latest row of every key.
+
+    The table keeps versions: a newer copy is added beside the stored one, also when it belongs
+    to another partition, and nothing stored is rewritten. So a stop during a write loses no
+    row, and a replayed batch adds only what is missing. Read the table through
+    `latest_versions`."""
+    insert_if_absent(spark, path, latest_versions(batch, keys, version), [*keys, *version], partition_col)
+    return latest_versions(spark.read.parquet(path), keys, version)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

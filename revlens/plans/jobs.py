@@ -28,7 +28,7 @@ def _summary(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 def export_bi_tables_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     paths = S.load_star_schema(spark, folder, f"{out}/star")
-    reviews = spark.read.parquet(paths["reviews"])
+    reviews = S.loaded(spark, paths, "reviews")
     products = spark.read.parquet(paths["products"]).select(
         "product_id", "brand_name", "product_name", "secondary_category", "price_usd")
     joined = reviews.join(products, "product_id", "inner")

@@ -28,9 +28,12 @@ POST_COLUMNS = ["community", "post_id", "title", "body", "score", "num_comments"
 MENTION_KEY = ["community", "post_id", "sentence_no", "token_pos"]
 
 
+LISTING_VERSION = ["fetched_at", "page_id", "pos"]
+
+
 def listing_precedence() -> list:
     """Order of post copies: latest fetch first, then larger page id, then later position."""
-    return [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()]
+    return [F.col(c).desc() for c in LISTING_VERSION]
 
 
 def listing_copies_from(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:

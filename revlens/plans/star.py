@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import metrics as M
 from revlens.functions.numeric import D38, half_up, scaled_int
-from revlens.operators.upsert import insert_if_absent, merge_on_key
+from revlens.operators.upsert import insert_if_absent, latest_versions, merge_on_key
 from revlens.plans.reviews import clean_products_from, clean_reviews_from, score_reviews
 from revlens.session import output_root
 from revlens.sources.tables import read_table
@@ -26,6 +26,7 @@ MAX_BRAND_ID = 0x7FFFFFFFFFFFFFFF
 STAR_REVIEW_COLUMNS = ["review_id", "product_id", "author_id", "rating", "is_recommended",
                        "sentiment_score", "sentiment_label", "skin_type", "submission_time",
                        "year_month", "pos_feedback", "neg_feedback"]
+REVIEW_VERSION = ["shard", "line_no"]
 STAR_PRODUCT_COLUMNS = ["product_id", "brand_name", "product_name", "primary_category",
                         "secondary_category", "price_usd", "loves_count", "highlights"]
 
@@ -133,11 +134,16 @@ def load_star_schema(spark: SparkSession, folder: str, target: str | None = None
     brands = insert_if_absent(spark, paths["brands"], star.brands, ["brand_key"])
     products = insert_if_absent(spark, paths["products"], star_products_from(star.products, brands), ["product_id"])
     facts = star_reviews_from(star.scored_reviews(keep_lineage=True), products)
-    merge_on_key(spark, paths["reviews"], facts, "review_id",
-                 [F.col("shard").desc(), F.col("line_no").desc()], "year_month")
+    merge_on_key(spark, paths["reviews"], facts, ["review_id"], REVIEW_VERSION, "year_month")
     return paths
 
 
+def loaded(spark: SparkSession, paths: dict[str, str], table: str) -> DataFrame:
+    """A table of a loaded star schema; of each review, the latest version."""
+    rows = spark.read.parquet(paths[table])
+    return latest_versions(rows, ["review_id"], REVIEW_VERSION) if table == "reviews" else rows
+
+
 # --- reports ---------------------------------------------------------------------------
 
 def brand_health_from(joined: DataFrame) -> DataFrame:
@@ -436,12 +442,12 @@ def star_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_reviews(spark: SparkSession, folder: str) -> DataFrame:
     paths = fresh_load(spark, folder)
-    return spark.read.parquet(paths["reviews"]).select(*STAR_REVIEW_COLUMNS)
+    return loaded(spark, paths, "reviews").select(*STAR_REVIEW_COLUMNS)
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the loaded star tables."""
     paths = fresh_load(spark, folder)
-    parts = [spark.read.parquet(paths[t]).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [loaded(spark, paths, t).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), "row_count") for t in ("brands", "products", "reviews")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
