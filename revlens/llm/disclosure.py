@@ -98,22 +98,30 @@ def disclosing_terms(texts: DataFrame, found: DataFrame, context: int = CONTEXT_
     """Terms that reveal an entity: entity, term, share (of the entity's self-information).
 
     `texts` has the column `body` for every document; `found` is the result of `entities_of`.
+    A term is in at least as many documents as it stands near any entity in. That number bounds
+    its shares from above, so words that stand near many entities drop out before the corpus is
+    searched for the rest.
     """
-    total = found.count()
-    near = _near_terms(found, context).select("key.id", "entity", "term").distinct()
+    total = F.lit(float(max(found.count(), 1)))
+    near = saved(_near_terms(found, context).select("key.id", "entity", "term").distinct())
+    entity_docs = (found.select("key.id", F.explode("entities").alias("s"))
+                   .select("id", F.xxhash64("s.kind", F.lower("s.value")).alias("entity")).distinct()
+                   .groupBy("entity").agg(F.count("*").alias("entity_docs")))
+
+    def share(term_docs: str) -> Column:
+        given = F.least(F.lit(1.0), F.col("near_docs") / F.col(term_docs))
+        return 1 - F.try_divide(F.log(given), F.log(F.col("entity_docs") / total))
+
+    beside_any = near.select("id", "term").distinct().groupBy("term").agg(F.count("*").alias("beside_docs"))
     pairs = saved(near.groupBy("entity", "term").agg(F.count("*").alias("near_docs"))
-                  .filter(F.col("near_docs") >= min_support))
+                  .filter(F.col("near_docs") >= min_support)
+                  .join(beside_any, "term").join(entity_docs, "entity").filter(share("beside_docs") >= threshold))
     terms = sized(pairs.select("term").distinct())
     term_docs = (texts.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("body"), F.lit(TERM), F.lit(0)))).alias("term"))
         .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_docs")))
-    entity_docs = (found.select("key.id", F.explode("entities").alias("s"))
-                   .select("id", F.xxhash64("s.kind", F.lower("s.value")).alias("entity")).distinct()
-                   .groupBy("entity").agg(F.count("*").alias("entity_docs")))
-    given = F.least(F.lit(1.0), F.col("near_docs") / F.col("term_docs"))
-    share = 1 - F.try_divide(F.log(given), F.log(F.col("entity_docs") / F.lit(float(max(total, 1)))))
-    return (pairs.join(term_docs, "term").join(entity_docs, "entity")
-            .select("entity", "term", share.alias("share")).filter(F.col("share") >= threshold))
+    return (pairs.join(term_docs, "term").select("entity", "term", share("term_docs").alias("share"))
+            .filter(F.col("share") >= threshold))
 
 
 def entities_of(texts: DataFrame, context: int = CONTEXT_CHARS) -> DataFrame:
