@@ -71,7 +71,7 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> int:
     out = df.select([F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "map", "struct")
                      else F.col(f.name) for f in df.schema.fields])
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)  # only the write runs in one task, not the aggregation before it
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return (out.sparkSession.read.option("header", True).option("multiLine", True)
             .option("escape", '"').csv(path).count())

@@ -36,11 +36,12 @@ def clean_recommend(raw: Column) -> Column:
 
 
 def clean_time(raw: Column) -> Column:
-    """UTC timestamp from 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS' (real calendar dates only)."""
+    """UTC timestamp from 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS' (real calendar dates only).
+
+    The zone is part of the parsed text, so the session's time zone has no say."""
     v = strip_ws(raw)
-    return (F.when(~v.rlike(TIME_SHAPE), F.lit(None).cast("timestamp"))
-            .when(F.length(v) == 10, F.try_to_timestamp(v, F.lit("yyyy-MM-dd")))
-            .otherwise(F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss"))))
+    full = F.when(F.length(v) == 10, F.concat(v, F.lit(" 00:00:00Z"))).otherwise(F.concat(v, F.lit("Z")))
+    return F.when(v.rlike(TIME_SHAPE), F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
 def clean_skin_type(raw: Column) -> Column:
@@ -52,6 +53,10 @@ def is_missing(raw: Column) -> Column:
     return raw.isNull() | (strip_ws(raw) == "")
 
 
+def is_usable_text(text: Column) -> Column:
+    return text.isNotNull() & (F.length(text) > MIN_TEXT_CHARS)
+
+
 def typed_review_fields(rows: DataFrame) -> DataFrame:
     """Review lines with every raw field coerced to its type (no rows dropped)."""
     ts = clean_time(F.col("submission_time"))
@@ -62,7 +67,7 @@ def typed_review_fields(rows: DataFrame) -> DataFrame:
         clean_rating(F.col("rating")).alias("rating"),
         clean_recommend(F.col("is_recommended")).alias("is_recommended"),
         ts.alias("submission_time"),
-        F.date_format(ts, "yyyy-MM").alias("year_month"),
+        F.when(ts.isNotNull(), F.left(strip_ws(F.col("submission_time")), F.lit(7))).alias("year_month"),
         strip_ws(F.col("review_text")).alias("review_text"),
         clean_skin_type(F.col("skin_type")).alias("skin_type"),
         to_whole_number(F.col("total_pos_feedback_count")).try_cast("int").alias("pos_feedback"),
@@ -83,7 +88,7 @@ def clean_reviews_from(rows: DataFrame, keep_lineage: bool = False) -> DataFrame
     The current copy is the one with the greatest (shard, line_no), so repeated lines
     and redeliveries collapse and a later edited copy replaces the earlier one."""
     typed = typed_review_fields(keep_latest_copy(rows))
-    kept = typed.filter(F.col("review_text").isNotNull() & (F.length("review_text") > MIN_TEXT_CHARS))
+    kept = typed.filter(is_usable_text(F.col("review_text")))
     extra = ["shard", "line_no"] if keep_lineage else []
     return kept.select(*CLEAN_REVIEW_COLUMNS, *extra)
 
@@ -406,6 +411,16 @@ def score_reviews(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
 
 
+def scored_facts_from(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Scored clean reviews without their text, with the shard and line they come from.
+
+    Lines are scored before the copies of a review meet, so the text is never shuffled;
+    the price is that the few superseded copies are scored too."""
+    typed = typed_review_fields(rows).withColumn("__usable", is_usable_text(F.col("review_text")))
+    scored = score_reviews(typed, lexicon).drop("review_text", "review_product_name", "review_brand_name")
+    return keep_latest_copy(scored).filter("__usable").drop("__usable")
+
+
 def processed_reviews_from(scored: DataFrame, products: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Clean, scored reviews left-joined to product attributes and product ingredients."""
     fam = load_family(taxonomy, "ingredient_dict")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revlens.functions import metrics as M
 from revlens.functions.numeric import D38, half_up, scaled_int
 from revlens.operators.upsert import insert_if_absent, latest_versions, merge_on_key
-from revlens.plans.reviews import clean_products_from, clean_reviews_from, score_reviews
+from revlens.plans.reviews import clean_products_from, scored_facts_from
 from revlens.session import output_root
 from revlens.sources.tables import read_table
 
@@ -69,8 +69,7 @@ def star_products_from(products: DataFrame, brands: DataFrame) -> DataFrame:
 def star_reviews_from(scored: DataFrame, star_products: DataFrame) -> DataFrame:
     """Scored clean reviews of dimension products (review text is not stored)."""
     facts = scored.join(star_products.select("product_id"), "product_id", "left_semi")
-    extra = [c for c in ("shard", "line_no") if c in scored.columns]
-    return facts.select(*STAR_REVIEW_COLUMNS, *extra)
+    return facts.select(*STAR_REVIEW_COLUMNS, *REVIEW_VERSION)
 
 
 class Star:
@@ -100,14 +99,15 @@ class Star:
     def star_products(self) -> DataFrame:
         return self._get("star_products", lambda: star_products_from(self.products, self.brands))
 
-    def scored_reviews(self, keep_lineage: bool = False) -> DataFrame:
-        return self._get(f"scored:{keep_lineage}", lambda: score_reviews(
-            clean_reviews_from(self.table("review_rows"), keep_lineage=keep_lineage),
-            self.table("sentiment_lexicon")))
+    @property
+    def scored_reviews(self) -> DataFrame:
+        return self._get("scored", lambda: scored_facts_from(
+            self.table("review_rows"), self.table("sentiment_lexicon")))
 
     @property
     def reviews(self) -> DataFrame:
-        return self._get("reviews", lambda: star_reviews_from(self.scored_reviews(), self.star_products))
+        return self._get("reviews", lambda: star_reviews_from(self.scored_reviews, self.star_products)
+                         .select(*STAR_REVIEW_COLUMNS))
 
     @property
     def joined(self) -> DataFrame:
@@ -116,26 +116,34 @@ class Star:
                                       "secondary_category", "price_usd")
         # The inner join on the dimension's unique key already keeps exactly the fact rows
         # (the semi join that defines star_reviews would repeat the same join).
-        facts = self.scored_reviews().select(*STAR_REVIEW_COLUMNS)
+        facts = self.scored_reviews.select(*STAR_REVIEW_COLUMNS)
         return self._get("joined", lambda: facts.join(p, "product_id", "inner"))
 
 
 # --- load (writes) ---------------------------------------------------------------------
 
+def load_brands(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Insert the brands that the dimension under `root` lacks; return the dimension."""
+    return insert_if_absent(spark, f"{root}/brands", Star(spark, folder).brands, ["brand_key"])
+
+
+def load_products(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the brands, then insert the products that the dimension lacks; return the products."""
+    products = star_products_from(Star(spark, folder).products, load_brands(spark, folder, root))
+    return insert_if_absent(spark, f"{root}/products", products, ["product_id"])
+
+
 def load_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> dict[str, str]:
     """Load brands and products (insert if absent) and merge reviews on review_id.
 
     Reviews are written partitioned by year_month; for each review_id the copy with the
     greatest (shard, line_no) wins, so reloading the same shards, or resuming after a
     stop, leaves the same table."""
-    star = Star(spark, folder)
     root = target or f"{output_root(spark, folder)}/star"
-    paths = {"brands": f"{root}/brands", "products": f"{root}/products", "reviews": f"{root}/reviews"}
-    brands = insert_if_absent(spark, paths["brands"], star.brands, ["brand_key"])
-    products = insert_if_absent(spark, paths["products"], star_products_from(star.products, brands), ["product_id"])
-    facts = star_reviews_from(star.scored_reviews(keep_lineage=True), products)
-    merge_on_key(spark, paths["reviews"], facts, ["review_id"], REVIEW_VERSION, "year_month")
-    return paths
+    products = load_products(spark, folder, root)
+    facts = star_reviews_from(Star(spark, folder).scored_reviews, products)
+    merge_on_key(spark, f"{root}/reviews", facts, ["review_id"], REVIEW_VERSION, "year_month")
+    return {t: f"{root}/{t}" for t in ("brands", "products", "reviews")}
 
 
 def loaded(spark: SparkSession, paths: dict[str, str], table: str) -> DataFrame:
@@ -424,20 +432,23 @@ def recommendation_rates(spark: SparkSession, folder: str) -> DataFrame:
     return recommendation_rates_from(Star(spark, folder).joined)
 
 
+def fresh_root(spark: SparkSession, folder: str) -> str:
+    """A new folder for one load, so that a query shows this run's load only."""
+    return f"{output_root(spark, folder)}/star-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_load(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Load the star schema into a new folder (a query shows this run's load only)."""
-    return load_star_schema(spark, folder, f"{output_root(spark, folder)}/star-{uuid.uuid4().hex[:12]}")
+    return load_star_schema(spark, folder, fresh_root(spark, folder))
 
 
 def star_brands(spark: SparkSession, folder: str) -> DataFrame:
-    """The brand dimension after a load (insert if absent; a re-run adds nothing)."""
-    paths = fresh_load(spark, folder)
-    return spark.read.parquet(paths["brands"]).select("brand_id", "brand_name", "is_new")
+    """The brand dimension after a load, which reads the catalogue and the registry only."""
+    return load_brands(spark, folder, fresh_root(spark, folder)).select("brand_id", "brand_name", "is_new")
 
 
 def star_products(spark: SparkSession, folder: str) -> DataFrame:
-    paths = fresh_load(spark, folder)
-    return spark.read.parquet(paths["products"]).select(*STAR_PRODUCT_COLUMNS)
+    """The product dimension after a load of brands and products."""
+    return load_products(spark, folder, fresh_root(spark, folder)).select(*STAR_PRODUCT_COLUMNS)
 
 
 def star_reviews(spark: SparkSession, folder: str) -> DataFrame:

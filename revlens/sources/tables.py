@@ -6,7 +6,10 @@ Every reader takes the folder as an argument; nothing here names a data location
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REVIEW_TEXT_FIELDS = [
@@ -73,31 +76,36 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def scan_review_shards(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read review CSV shards (header, quoted multi-line fields) into the review_rows shape.
-
-    Every field is read as text with a fixed schema (no inference); the shard file name
-    and the line number within the shard are kept so that later copies of a review win.
-    Columns are aligned by header name, so shards with reordered headers union cleanly.
-    """
-    from pyspark.sql import functions as F
-
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in ["review_id"] + REVIEW_TEXT_FIELDS])
-    raw = (spark.read.schema(text_schema)
-           .option("header", True).option("multiLine", True).option("escape", '"')
-           .option("enforceSchema", False)
-           .csv(paths))
-    shard = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    # Line numbers follow file order within a shard; the record offset stays stable
-    # because each shard is one split (multiLine CSV files are not split).
-    from pyspark.sql import Window
-    w = Window.partitionBy(shard).orderBy(F.monotonically_increasing_id())
-    return raw.select(
-        F.expr("try_cast(review_id as bigint)").alias("review_id"),
-        shard.alias("shard"),
-        F.row_number().over(w).cast("long").alias("line_no"),
-        *[F.col(c) for c in REVIEW_TEXT_FIELDS],
-    )
+def read_review_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read review CSV shards into the review_rows shape, aligned by column name.
+
+    Each path is one shard: a file, or a folder of part files. Headers may differ: columns
+    missing from a shard are null, unknown ones are dropped. Fields stay text as written
+    (quoted line breaks included); empty ones are null. Shards without a line_no column are
+    numbered in file order. Only header lines are read up front, then all shards with the
+    same header are read together."""
+    def reader():
+        return (spark.read.option("header", True).option("multiLine", True).option("escape", '"'))
+
+    by_header: dict[tuple, list[str]] = {}
+    for path in paths:
+        by_header.setdefault(tuple(reader().csv(path).columns), []).append(path)
+    parts = [_aligned_shards(reader().schema(", ".join(f"`{c}` string" for c in header)).csv(same), header)
+             for header, same in by_header.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _aligned_shards(raw: DataFrame, header: tuple) -> DataFrame:
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    shard = F.regexp_extract(path, r"([^/]+)(/part-[^/]*)?$", 1)
+    if "line_no" in header:
+        line_no = F.col("line_no").try_cast("long")
+    else:  # a file with quoted line breaks is read by one task anyway
+        line_no = F.row_number().over(Window.partitionBy("shard").orderBy("__at")).cast("long")
+    named = raw.select("*", shard.alias("shard"), F.monotonically_increasing_id().alias("__at"))
+    texts = [F.nullif(F.col(c), F.lit("")) if c in header else F.lit(None).cast("string") for c in REVIEW_TEXT_FIELDS]
+    return named.select(F.col("review_id").try_cast("long").alias("review_id"), "shard", line_no.alias("line_no"),
+                        *[t.alias(c) for t, c in zip(texts, REVIEW_TEXT_FIELDS)])
 
 
 def read_landed_listing(spark: SparkSession, path: str) -> DataFrame:
