@@ -4,8 +4,9 @@ Protected entities (e-mail and IP addresses, card and phone numbers) are found b
 The corpus then tells which other terms reveal them: a term that stands near an entity in
 several documents and hardly anywhere else lets a reader infer the entity even when it is
 masked. How much a term t reveals of an entity e is the share of e's self-information that
-knowing t removes, 1 - log P(e|t) / log P(e), estimated from document counts. Terms above one
-threshold are generalised to a placeholder, terms above a higher one are removed.
+knowing t removes, 1 - log P(e|t) / log P(e), estimated from document counts. Wherever they
+stand, terms above one threshold are generalised to a placeholder and terms above a higher one
+are removed.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ MIN_SUPPORT = 3         # documents in which a term must stand near the same ent
 GENERALISE_AT = 0.90    # share of the entity's self-information
 REMOVE_AT = 0.97
 SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
+PLACES = "array<struct<start:int,end:int,kind:string>>"
 
 
 def _luhn(digits: Column) -> Column:
@@ -78,19 +80,20 @@ def find_entities(text: Column, kind: str, context: int = CONTEXT_CHARS) -> Colu
     return F.when(text.rlike(HINTS[kind]), found).otherwise(F.array().cast(SPANS))
 
 
+def _terms(text: Column) -> Column:
+    """The distinct words of a text, each in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
 def _near_terms(found: DataFrame, context: int) -> DataFrame:
-    """One row per word beside an entity: key, entity, term, start, end (offsets in the text)."""
+    """The words beside each entity: key, entity, term."""
     spans = found.select("key", F.explode("entities").alias("s"))
     before = F.when(F.length("s.before") < context, F.col("s.before")).otherwise(
         F.regexp_replace("s.before", r"^\p{L}+", ""))  # the cut may have halved the outermost word
     after = F.when(F.length("s.after") < context, F.col("s.after")).otherwise(
         F.regexp_replace("s.after", r"\p{L}+$", ""))
-    sides = F.array(F.struct((F.col("s.start") - F.length(before)).alias("base"), before.alias("words")),
-                    F.struct(F.col("s.end").alias("base"), after.alias("words")))
-    words = (spans.select("key", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), F.explode(sides).alias("side"))
-             .select("key", "entity", "side.base", F.explode(_matches(F.col("side.words"), "term", TERM, 0)).alias("w")))
-    return words.select("key", "entity", F.lower("w.value").alias("term"),
-                        (F.col("base") + F.col("w.start")).alias("start"), (F.col("base") + F.col("w.end")).alias("end"))
+    return spans.select("key", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"),
+                        F.explode(_terms(F.concat_ws(" ", before, after))).alias("term"))
 
 
 def disclosing_terms(texts: DataFrame, found: DataFrame, context: int = CONTEXT_CHARS, min_support: int = MIN_SUPPORT,
@@ -117,13 +120,39 @@ def disclosing_terms(texts: DataFrame, found: DataFrame, context: int = CONTEXT_
                   .filter(F.col("near_docs") >= min_support)
                   .join(beside_any, "term").join(entity_docs, "entity").filter(share("beside_docs") >= threshold))
     terms = sized(pairs.select("term").distinct())
-    term_docs = (texts.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("body"), F.lit(TERM), F.lit(0)))).alias("term"))
+    term_docs = (texts.select(F.explode(_terms(F.col("body"))).alias("term"))
         .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_docs")))
     return (pairs.join(term_docs, "term").select("entity", "term", share("term_docs").alias("share"))
             .filter(F.col("share") >= threshold))
 
 
+def _places(text: Column, kinds: Column) -> Column:
+    """Where a text has the words that are keys of the map `kinds`: start, end and kind, in order."""
+    parts = F.arrays_zip(F.split(text, TERM, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(TERM), F.lit(0)).alias("word"))
+
+    def step(acc: Column, part: Column) -> Column:
+        start = acc["at"] + F.length(part["gap"])
+        end = start + F.length(part["word"])
+        kind = F.try_element_at(kinds, F.lower(part["word"]))
+        place = F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"))
+        return F.struct(end.alias("at"), F.when(kind.isNull(), acc["found"]).otherwise(
+            F.concat(acc["found"], F.array(place))).alias("found"))
+
+    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(PLACES).alias("found")), step)["found"]
+
+
+def mark_terms(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """Every occurrence of the terms of `telling` (term, kind) in `texts` (key, body): key and terms, one row per key.
+
+    A reader who knows what a term reveals learns it wherever the term stands, so the distance to
+    the entity doesn't matter, nor whether the text has the entity at all.
+    """
+    held = sized(texts.select("key", F.explode(_terms(F.col("body"))).alias("term")).join(sized(telling), "term")
+                 .groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("kinds")), F.size("kinds"))
+    return texts.join(held, "key").select("key", _places(F.col("body"), F.col("kinds")).alias("terms")).dropDuplicates(["key"])
+
+
 def entities_of(texts: DataFrame, context: int = CONTEXT_CHARS) -> DataFrame:
     """The protected entities of every row of `texts` (key, body), kinds in a fixed order."""
     return texts.select("key", F.concat(*(find_entities(F.col("body"), k, context) for k in PATTERNS)).alias("entities"))
@@ -148,11 +177,9 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = keyed_texts(docs, id_col, text_col)
     found = saved(entities_of(texts, context))
     telling = disclosing_terms(texts, found, context, min_support, generalise_at)
-    marked = (_near_terms(found, context).join(telling, ["entity", "term"])
-              .groupBy("key", "start", "end").agg(F.max("share").alias("share"))
-              .groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
-                  "start", "end", F.when(F.col("share") >= remove_at, "removed").otherwise("term").alias("kind")))).alias("terms")))
-    clear = F.filter(F.coalesce(F.col("terms"), F.array().cast("array<struct<start:int,end:int,kind:string>>")),
+    kind = F.when(F.max("share") >= remove_at, "removed").otherwise("term")
+    marked = mark_terms(texts, telling.groupBy("term").agg(kind.alias("kind")))
+    clear = F.filter(F.coalesce(F.col("terms"), F.array().cast(PLACES)),
                      lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     return found.join(marked, "key", "left").select("key", "entities", clear.alias("terms"))
 
@@ -161,8 +188,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     """`document` (the input row, all columns) and `clean_text`: entities and generalised terms
     replaced by their kind in brackets, removed terms gone."""
     spans = find_spans(docs, id_col, text_col, **options).dropDuplicates(["key"])
-    short = "array<struct<start:int,end:int,kind:string>>"
-    marks = F.array_sort(F.concat(F.transform("entities", lambda s: F.struct(s["start"], s["end"], s["kind"])).cast(short), "terms"))
+    marks = F.array_sort(F.concat(F.transform("entities", lambda s: F.struct(s["start"], s["end"], s["kind"])).cast(PLACES), "terms"))
     body = F.coalesce(F.col(text_col), F.lit(""))
     rows = (docs.select(F.struct("*").alias("document"), row_key(F.col(id_col), body).alias("key"), body.alias("body"))
             .join(spans.select("key", marks.alias("marks")), "key"))

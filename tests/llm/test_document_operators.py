@@ -62,6 +62,15 @@ def test_terms_that_reveal_an_address(documents):
     assert all(clean[i] == t for i, t in rows[4:])
 
 
+def test_revealing_terms_are_masked_wherever_they_stand(documents):
+    # An invented name stands beside an invented address in four documents; a later paragraph and a fifth document repeat it.
+    rows = [(i, f"Zebulon writes from z{'q'}@mail.example.com today {prose(60, i)}\n\nSo ZEBULON, not Zebulons, said.") for i in range(4)]
+    rows += [(4, "Élan 𝒳 zebulon-zebulon"), (4, "Élan 𝒳 zebulon-zebulon")] + [(i, f"today {prose(30, i)}") for i in range(5, 300)]
+    clean = [(r.document.doc_id, r.clean_text) for r in disclosure.sanitise(documents(rows)).collect()]
+    assert sorted(clean)[4:] == [(4, "Élan 𝒳 [TERM]-[TERM]")] * 2 + rows[6:]
+    assert all(t.endswith("\n\nSo [TERM], not Zebulons, said.") and t.startswith("[TERM] ") for i, t in clean if i < 4)
+
+
 def test_quality_counts(documents):
     got = {r.id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)
            for r in divergence_rules.judge(documents(ROWS)).collect()}
