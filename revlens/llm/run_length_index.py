@@ -9,7 +9,8 @@ One such index can't span a corpus, so the corpus is cut into independent ones.
 alone. Equal windows therefore share their anchor. Neighbouring windows with one anchor form a
 block, and only blocks whose anchor occurs again are indexed, together with the blocks that
 share it. Blocks whose anchor always stands in the same text are repeated as a whole and need
-no index.
+no index. Blocks of a very common anchor are cut finer, and where even the finer pieces are too
+many different ones for an index, their windows are counted one by one.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from revlens.llm.shingles import BYTE, U, prefix_hash, span_hash, text_blocks
 LENGTH = 200
 ANCHOR = 32                 # bytes of an anchor
 INDEX_BYTES = 1_500_000     # text in one index, as far as whole groups of blocks allow
-CROWDED = 20_000            # occurrences of an anchor from which its blocks are cut finer
+CROWDED = 20_000            # occurrences of an anchor from which its blocks are cut finer, and different pieces from which windows are counted
 FINE = 8                    # windows in such a finer block
 SPLIT_BITS = 9
 END = 256
@@ -208,6 +209,24 @@ def _matches(blocks: DataFrame, length: int) -> DataFrame:
     return grouped.mapInArrow(index, "anchor long, block long, from long, to long")
 
 
+def _crowded_pieces(pieces: DataFrame, crowded: int) -> DataFrame:
+    """Anchors of so many different pieces that one index should not hold them."""
+    return sized(pieces.select("anchor", "block").distinct().groupBy("anchor").agg(F.count("*").alias("n"))
+                 .filter(F.col("n") >= crowded).select("anchor"))
+
+
+def _counted(blocks: DataFrame, length: int) -> DataFrame:
+    """The same as `_matches`, by counting single windows: no task has to hold all blocks of an anchor."""
+    hashes = F.transform(F.sequence(F.lit(1), F.length("bytes") - length + 1),
+                         lambda i: F.xxhash64(F.substring(F.col("bytes"), i, F.lit(length))))
+    distinct = saved(blocks.groupBy("anchor", "block").agg(F.first("bytes").alias("bytes"), F.count("*").alias("n"))
+                     .select("anchor", "block", "n", hashes.alias("windows")))
+    windows = distinct.select("anchor", "block", "n", F.posexplode("windows").alias("from", "window"))
+    again = sized(windows.groupBy("anchor", "window").agg(F.sum("n").alias("n")).filter("n > 1").drop("n"))
+    at = F.col("from").cast("long")
+    return windows.join(again, ["anchor", "window"]).select("anchor", "block", at.alias("from"), at.alias("to"))
+
+
 def _merged(ranges: Column) -> Column:
     """Sorted ranges with those that touch or overlap made one."""
     kind = "array<struct<low:bigint,high:bigint>>"
@@ -230,12 +249,20 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, crowded: int = CROWD
     found = saved(anchors.join(again, "anchor"))
     whole = found.filter("not mixed").select("key", "low", (F.col("high") + length).alias("high"))
     mixed = found.filter("mixed").drop("mixed")
-    matches = saved(_matches(_cut(texts, mixed, length, crowded), length))
+    blocks = _cut(texts, mixed, length, crowded)
     # blocks left whole are known by now; only the finer ones have to be cut again
     pieces = mixed.filter(F.col("n") < crowded).select("key", "anchor", "block", "low")
     fine = mixed.filter(F.col("n") >= crowded)
-    if not fine.isEmpty():
-        pieces = pieces.union(_cut(texts, fine, length, crowded).select("key", "anchor", "block", "low"))
+    if fine.isEmpty():
+        matches = saved(_matches(blocks, length))
+    else:
+        finer = _cut(texts, fine, length, crowded)
+        pieces = pieces.union(finer.select("key", "anchor", "block", "low"))
+        # where a shared passage ends, every neighbourhood makes another piece with the same anchor
+        still = _crowded_pieces(finer, crowded)
+        matches = saved(_matches(blocks.join(still, "anchor", "left_anti"), length))
+        if not still.isEmpty():
+            matches = matches.union(saved(_counted(finer.join(still, "anchor", "left_semi"), length)))
     partly = (pieces.join(matches, ["anchor", "block"])
               .select("key", (F.col("low") + F.col("from")).alias("low"), (F.col("low") + F.col("to") + length).alias("high")))
     ranges = whole.union(partly).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("ranges"))

@@ -102,6 +102,21 @@ def test_repeated_passages(documents, crowded):
     assert {r[0]: tuple(r[1:]) for r in got} == plain.repeated_bytes(rows)
 
 
+def test_no_index_holds_all_neighbourhoods_of_a_common_passage(documents, monkeypatch):
+    rows = [(i, prose(40, 100 + i) + f"{i * 7919 % 1000:03}" + BASE[:420] + f"{i * 104729 % 1000:03}" + prose(40, 500 + i)) for i in range(60)]
+    most, index = [], run_length_index._matches
+
+    def watched(blocks, length):
+        most.append(blocks.groupBy("anchor").agg(F.count_distinct("block").alias("n")).agg(F.max("n")).first()[0])
+        return index(blocks, length)
+
+    monkeypatch.setattr(run_length_index, "_matches", watched)
+    got = run_length_index.remove_repeats(documents(rows), crowded=20).select(
+        "id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == plain.repeated_bytes(rows)
+    assert max(most) < 20
+
+
 def test_longest_matches_of_small_strings():
     r = random.Random(3)
     for _ in range(60):
