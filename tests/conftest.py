@@ -7,10 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from revlens.session import build_session
@@ -24,9 +20,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sf0001():
-    return os.path.join(data_root(), "sf0.001")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -6,7 +6,6 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from conftest import data_root
 from revlens.plans import cohort, drivers, posts, reviews
 
 FOLDERS = ["sf0.01", "odd"]
@@ -34,7 +33,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def folder_of(name: str) -> str:
-    path = os.path.join(data_root(), name)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
     if not os.path.isdir(path):
         pytest.skip(f"no table folder {name}")
     return path
