@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected
@@ -38,16 +38,21 @@ CHUNK = 256
 SURE = 1e-5             # error of single precision, with room to spare
 
 
+def _once(value: Column, use) -> Column:
+    """use(value), with the value worked out once per row instead of once per element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def unit_vectors(rows: DataFrame, vector_col: str, label_col: str) -> DataFrame:
     """The rows with `part` (label and length of the vector) and `unit`; null where a row can't be compared."""
     raw = F.col(vector_col).cast("array<double>")
     largest = F.array_max(F.transform(raw, F.abs))
     usable = (F.col(label_col).isNotNull() & (F.size(raw) > 0) & (largest > 0)
               & F.forall(raw, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    scaled = F.transform(raw, lambda x: x / largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda a, x: a + x * x))
+    scaled = _once(largest, lambda m: F.transform(raw, lambda x: x / m))
+    unit = _once(scaled, lambda v: _once(F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x)), lambda norm: F.transform(v, lambda x: x / norm)))
     return (rows.withColumn("part", F.when(usable, F.struct(F.col(label_col).alias("label"), F.size(raw).alias("length"))))
-            .withColumn("unit", F.when(usable, F.transform(scaled, lambda x: x / norm))))
+            .withColumn("unit", F.when(usable, unit)))
 
 
 def _matrix(column) -> np.ndarray:
