@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from revlens.llm.rows import read, row_key, saved, sized
 
-# Possessive groups: same matches as greedy ones here, and no recursion on long runs.
+# Possessive groups: same matches as greedy ones here, and no recursion on long runs. A match starts
+# where a run of its characters starts, or where the match before ended: if it fails there, it fails
+# from every later character of the run too, and trying them all takes hours on a very long one.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -214,5 +216,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("entities", lambda s: s["kind"])
     counts = [(F.size("entities") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in PATTERNS]
     base = _listed(F.col("entities"))
+    by_kind = F.transform("terms", lambda t: F.struct(t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
     return found.select(F.col("key.id").alias("doc_id"), *counts, F.sha2(base, 256).alias("base_sha256"),
-                        F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(_listed(F.col("terms")), F.lit(""))).alias("spans"))
+                        F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(_listed(F.array_sort(by_kind)), F.lit(""))).alias("spans"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -31,13 +32,17 @@ SHARDS = 64             # parts of each length that are ranked apart, so that no
 FIT_ROUNDS = 400
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A run of white space this long may exhaust the stack of the fast encoder.
+LONG_GAP = 10_000
+GAP = re.compile(rf"(?<!\s)\s{{{LONG_GAP}}}")
 
 
 class TextEncoder:
     """Token ids of a byte-level BPE file of the tokenizers library.
 
     The same vocabulary runs several times faster as merge ranks. Texts that spell out a
-    special token go to the library itself, which reads it as that token.
+    special token go to the library itself, which reads it as that token, and so do texts with
+    a very long run of white space.
     """
 
     def __init__(self, path: str):
@@ -52,7 +57,7 @@ class TextEncoder:
         self.full = Tokenizer.from_file(path)
 
     def __call__(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or (len(text) >= LONG_GAP and GAP.search(text)):
             return self.full.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 

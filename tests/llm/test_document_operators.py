@@ -128,3 +128,12 @@ def test_longest_matches_of_small_strings():
             a = strings[k][i:]
             best = max((n for l, j in places if (l, j) != (k, i) for n in range(len(a) + 1) if strings[l][j:j + n] == a[:n]), default=0)
             assert got[index.first[k] + i] == best
+
+
+def test_personal_data_in_very_long_runs(documents):
+    # Invented addresses at the end of, right after and between long unbroken runs.
+    rows = [(1, "x" * 1_000_000 + "@mail.example.com"), (2, "y" * 1_000_000 + " a@b.example_c@d.example"), (3, "1" * 1_000_000 + " 1.2.3.4.5.6.7.8")]
+    found = disclosure.find_spans(documents(rows))
+    got = {r.key.id: [(s.kind, s.start, s.end) for s in r.entities if s.kind != "phone"] for r in found.collect()}
+    assert got == {1: [("email", 0, 1_000_017)], 2: [("email", 1_000_001, 1_000_012), ("email", 1_000_012, 1_000_024)],
+                   3: [("ip", 1_000_001, 1_000_008), ("ip", 1_000_009, 1_000_016)]}

@@ -104,3 +104,11 @@ def test_packing(documents):
         assert at <= 256
     assert len(used) <= -(-sum(map(len, want.values())) // 256) + 2
     assert packing.pack_documents(documents(rows).limit(0), TOKENIZER).count() == 0
+
+
+def test_very_long_white_space_is_packed(documents):
+    rows = [(1, " " * 2_000_000), (2, "a" + "\n \t" * 300_000 + "b"), (3, None)]
+    got = packing.pack_documents(documents(rows), TOKENIZER).collect()
+    encode = Tokenizer.from_file(TOKENIZER)
+    for i, text in rows:
+        assert sum(r.length for r in got if r.doc_id == i) == len(encode.encode(text or "", add_special_tokens=False).ids) + 1
