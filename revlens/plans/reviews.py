@@ -411,6 +411,15 @@ def score_reviews(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
 
 
+def review_facts_from(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns of the clean reviews. Only these are shuffled: whether a text is usable is
+    settled before the copies of a review meet."""
+    typed = typed_review_fields(rows).withColumn("__usable", is_usable_text(F.col("review_text")))
+    keys = ["review_id", "shard", "line_no"]
+    latest = keep_latest_copy(typed.select(*dict.fromkeys([*keys, *columns]), "__usable"))
+    return latest.filter("__usable").select(*columns)
+
+
 def scored_facts_from(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Scored clean reviews without their text, with the shard and line they come from.
 

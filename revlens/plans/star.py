@@ -271,8 +271,12 @@ def monthly_totals(reviews: DataFrame) -> DataFrame:
 
 
 def monthly_trend_from(reviews: DataFrame) -> DataFrame:
-    g = monthly_totals(reviews)
-    return g.select("year_month", F.col("n").alias("review_count"), M.avg_sentiment(4).alias("avg_sentiment"),
+    return monthly_report_from(monthly_totals(reviews))
+
+
+def monthly_report_from(totals: DataFrame) -> DataFrame:
+    """The published monthly figures from exact totals per month."""
+    return totals.select("year_month", F.col("n").alias("review_count"), M.avg_sentiment(4).alias("avg_sentiment"),
                     M.avg_rating(3).alias("avg_rating"), M.neg_pct(2).alias("neg_pct"))
 
 
