@@ -75,3 +75,12 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> int:
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return (out.sparkSession.read.option("header", True).option("multiLine", True)
             .option("escape", '"').csv(path).count())
+
+
+def write_json_records(df: DataFrame, path: str) -> DataFrame:
+    """Write rows as JSON records, one per line, replacing earlier output; return them as read back.
+
+    Nulls are written too, and times keep their microseconds."""
+    time = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    df.write.mode("overwrite").option("ignoreNullFields", False).option("timestampFormat", time).json(path)
+    return df.sparkSession.read.schema(df.schema).option("mode", "FAILFAST").option("timestampFormat", time).json(path)

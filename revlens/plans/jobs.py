@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.upsert import overwrite, write_csv_report
+from revlens.operators.upsert import overwrite, write_csv_report, write_json_records
 from revlens.plans import cohort as C
 from revlens.plans import drivers as D
 from revlens.plans import posts as P
@@ -128,6 +128,15 @@ def cohort_signal_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return _summary(spark, counts)
 
 
+def collect_posts(pages: DataFrame, rows: DataFrame, taxonomy: DataFrame, out: str) -> DataFrame:
+    """Forum posts from listing pages and store reviews in one schema, kept as a table and handed on as JSON records.
+
+    Returns the posts as read back from the records. A rerun replaces both."""
+    posts = P.flatten_listing_from(pages, taxonomy).unionByName(P.normalise_posts_from(rows, taxonomy))
+    overwrite(posts, f"{out}/tables/posts")
+    return write_json_records(pages.sparkSession.read.schema(posts.schema).parquet(f"{out}/tables/posts"), f"{out}/posts")
+
+
 # --- entry points ----------------------------------------------------------------------
 
 def export_bi_tables(spark: SparkSession, folder: str) -> DataFrame:

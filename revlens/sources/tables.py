@@ -108,6 +108,18 @@ def _aligned_shards(raw: DataFrame, header: tuple) -> DataFrame:
                         *[t.alias(c) for t, c in zip(texts, REVIEW_TEXT_FIELDS)])
 
 
+# A landed page document: the forum's own form, in which the posts lie under `data`.
+LANDED_PAGE = T.StructType([
+    *[f for f in LISTING_PAGES.fields if f.name in ("page_id", "community", "fetched_at")],
+    T.StructField("data", T.StructType([T.StructField("after", T.StringType()), T.StructField("children", LISTING_PAGES["children"].dataType)]))])
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
+
+
 def read_landed_listing(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed listing pages stored as JSON lines with the listing schema."""
-    return spark.read.schema(LISTING_PAGES).json(path)
+    """Listing pages from JSON files, each an array of page documents that may spread over many lines.
+
+    A field that a document lacks is null. A file that is not JSON stops the read: skipping it would
+    lose its posts without notice. A file is read by one task."""
+    pages = spark.read.schema(LANDED_PAGE).option("multiLine", True).option("mode", "FAILFAST").option("timestampFormat", JSON_TIME).json(path)
+    children = F.coalesce("data.children", F.array().cast(LISTING_PAGES["children"].dataType))
+    return pages.select("page_id", "community", "fetched_at", F.col("data.after").alias("after_cursor"), children.alias("children"))
