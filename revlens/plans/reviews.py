@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.numeric import to_double, to_whole_number
 from revlens.functions.text import empty_to_null, strip_ws, title_case
-from revlens.operators.dedupe import keep_latest_copy
+from revlens.operators.dedupe import dealt_by_key, keep_latest_copy
 from revlens.operators.sentiment import load_lexicon, sentiment_label, with_sentiment
 from revlens.operators.taxonomy import category_hits, load_family
 from revlens.sources.tables import read_table
@@ -423,9 +423,9 @@ def review_facts_from(rows: DataFrame, columns: list[str]) -> DataFrame:
 def scored_facts_from(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Scored clean reviews without their text, with the shard and line they come from.
 
-    Lines are scored before the copies of a review meet, so the text is never shuffled;
-    the price is that the few superseded copies are scored too."""
-    typed = typed_review_fields(rows).withColumn("__usable", is_usable_text(F.col("review_text")))
+    Lines are scored before the copies of a review meet, so the text of a large input is never
+    shuffled; the price is that the few superseded copies are scored too."""
+    typed = typed_review_fields(dealt_by_key(rows, "review_id")).withColumn("__usable", is_usable_text(F.col("review_text")))
     scored = score_reviews(typed, lexicon).drop("review_text", "review_product_name", "review_brand_name")
     return keep_latest_copy(scored).filter("__usable").drop("__usable")
 
