@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,16 +49,20 @@ def quote_regex(term: str) -> str:
 
 def contains_any(text: Column, terms: list[str]) -> Column:
     """True when `text` contains any of the literal terms (inside words too)."""
-    if not terms:
+    return any_of([F.instr(text, t) > 0 for t in terms])
+
+
+def any_of(tests: list[Column]) -> Column:
+    """True when any test is. Halves are joined, so that thousands of tests make no deep expression."""
+    if not tests:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, [F.instr(text, t) > 0 for t in terms])
+    half = len(tests) // 2
+    return any_of(tests[:half]) | any_of(tests[half:]) if half else tests[0]
 
 
 def rlike_any(text: Column, patterns: list[str]) -> Column:
     """True when any of the Java regex patterns finds a match in `text`."""
-    if not patterns:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, [text.rlike(p) for p in patterns])
+    return any_of([text.rlike(p) for p in patterns])
 
 
 def count_char(text: Column, ch: str) -> Column:

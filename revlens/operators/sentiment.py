@@ -16,7 +16,8 @@ Execution: the whole computation is one row-level expression. Tokens are extract
 with a regex, reduced in place to the lexicon tokens (hash-set membership), and the
 context rules read the previous lexicon tokens of the same array. No per-token rows,
 no shuffle and no sort, so the cost is linear in the text and independent of skew.
-The lexicon is a bounded lookup table compiled into literals (`MAX_LEXICON`).
+The values of a token lie at a place of its own in literal arrays, so a lookup takes the
+same time however large the lexicon is.
 """
 
 from __future__ import annotations
@@ -27,8 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import count_char
-
-MAX_LEXICON = 50_000
+from revlens.operators.lookup import WordPlaces
 
 BOOSTER_DISTANCE2_DAMP = 0.95
 CAPS_INCREMENT = 0.733
@@ -50,10 +50,8 @@ class Lexicon:
 
 
 def load_lexicon(lexicon: DataFrame) -> Lexicon:
-    """Read the lexicon table (token, valence, kind) into a bounded lookup."""
-    rows = lexicon.select("token", "valence", "kind").limit(MAX_LEXICON + 1).collect()
-    if len(rows) > MAX_LEXICON:
-        raise ValueError(f"sentiment lexicon exceeds {MAX_LEXICON} entries")
+    """Read the lexicon table (token, valence, kind)."""
+    rows = lexicon.select("token", "valence", "kind").collect()
     words, boosters, negators = {}, {}, set()
     for r in rows:
         tok = (r.token or "").lower()
@@ -68,14 +66,6 @@ def load_lexicon(lexicon: DataFrame) -> Lexicon:
     return Lexicon(words, boosters, frozenset(negators))
 
 
-def _double_map(d: dict[str, float]) -> Column:
-    if not d:
-        return F.create_map().cast("map<string,double>")
-    keys = sorted(d)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(float(d[k])).cast("double") for k in keys]))
-
-
 def with_sentiment(df: DataFrame, text_col: str, lex: Lexicon, out: str = "sentiment_score",
                    raw: bool = False) -> DataFrame:
     """Add the compound score of `text_col` as `out`.
@@ -87,19 +77,19 @@ def with_sentiment(df: DataFrame, text_col: str, lex: Lexicon, out: str = "senti
     text = F.col(text_col)
     vocabulary = sorted(set(lex.words) | set(lex.boosters) | lex.negators | {"but"})
     toks = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
+    places = WordPlaces(df.sparkSession, vocabulary)
     # Lexicon tokens only, with their position in the token list (hash-set membership).
-    cands = F.filter(
-        F.transform(toks, lambda t, i: F.struct(
-            i.alias("i"), F.lower(t).alias("w"),
-            ((t == F.upper(t)) & (F.length(t) >= 2)).alias("caps"))),
-        lambda c: c["w"].isin(vocabulary))
+    cands = F.transform(
+        F.filter(F.transform(toks, lambda t, i: F.struct(i.alias("i"), t.alias("t"))), lambda c: F.lower(c["t"]).isin(vocabulary)),
+        lambda c: F.struct(c["i"].alias("i"), places.of(F.lower(c["t"])).alias("w"),
+                           ((c["t"] == F.upper(c["t"])) & (F.length(c["t"]) >= 2)).alias("caps")))
     c_col = F.col(tmp["cands"])
     staged = df.withColumns({
         tmp["cands"]: cands,
         tmp["lower"]: F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False)),
-    }).withColumn(tmp["but"], F.array_min(F.transform(F.filter(c_col, lambda c: c["w"] == "but"),
+    }).withColumn(tmp["but"], F.array_min(F.transform(F.filter(c_col, lambda c: c["w"] == places.places["but"]),
                                                       lambda c: c["i"])))
-    staged = staged.withColumn(tmp["ctx"], _context(c_col, lex))
+    staged = staged.withColumn(tmp["ctx"], _context(c_col, lex, places))
     staged = staged.withColumn(tmp["total"], _total(F.col(tmp["ctx"]), F.col(tmp["lower"]), F.col(tmp["but"])))
     score = _compound(F.col(tmp["total"]), text)
     if not raw:
@@ -107,24 +97,23 @@ def with_sentiment(df: DataFrame, text_col: str, lex: Lexicon, out: str = "senti
     return staged.withColumn(out, score).drop(*tmp.values())
 
 
-def _context(cands: Column, lex: Lexicon) -> Column:
+def _context(cands: Column, lex: Lexicon, places: WordPlaces) -> Column:
     """Per lexicon token: position, valence (words only), caps flag, booster shift, negation factor."""
-    words, boosters = _double_map(lex.words), _double_map(lex.boosters)
-    negators = sorted(lex.negators)
+    words, boosters = places.values(lex.words), places.values(lex.boosters, 0.0)
+    negations = places.values(dict.fromkeys(lex.negators, NEGATION_SCALAR), 1.0)
 
     def one(c: Column, k: Column) -> Column:
         prev = [F.get(cands, k - j) for j in (1, 2, 3)]
         boost = F.lit(0.0)
         for p in prev[:2]:
             d = c["i"] - p["i"]
-            scalar = F.coalesce(F.try_element_at(boosters, p["w"]), F.lit(0.0))
+            scalar = F.get(boosters, p["w"])
             boost = boost + (F.when(p.isNull(), 0.0).when(d == 1, scalar)
                              .when(d == 2, scalar * BOOSTER_DISTANCE2_DAMP).otherwise(0.0))
         neg = F.lit(1.0)
         for p in prev:
-            neg = neg * F.when(p.isNotNull() & (c["i"] - p["i"] <= 3) & p["w"].isin(negators),
-                               NEGATION_SCALAR).otherwise(1.0)
-        return F.struct(c["i"].alias("i"), F.try_element_at(words, c["w"]).alias("v0"),
+            neg = neg * F.when(p.isNotNull() & (c["i"] - p["i"] <= 3), F.get(negations, p["w"])).otherwise(1.0)
+        return F.struct(c["i"].alias("i"), F.get(words, c["w"]).alias("v0"),
                         c["caps"].alias("caps"), boost.alias("boost"), neg.alias("neg"))
 
     return F.transform(cands, one)

@@ -3,8 +3,8 @@
 A taxonomy is a small configuration table (family, category, priority, pattern, kind).
 Its rows for one family are read once on the driver and compiled into native
 expressions (substring tests, regex tests, ordered CASE chains), so the matching runs
-inside whole-stage code over the data. The table is bounded configuration, not data:
-`MAX_FAMILY_TERMS` guards it, and a family beyond that is refused rather than truncated.
+inside whole-stage code over the data. The table is configuration and grows with what people
+write down, not with the data.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import contains_any, rlike_any
 
-MAX_FAMILY_TERMS = 5000
-
 
 @dataclass(frozen=True)
 class Term:
@@ -54,9 +52,7 @@ def load_family(taxonomy: DataFrame, family: str) -> Family:
     """Read one family of the taxonomy table, ordered by (priority, term_id)."""
     rows = (taxonomy.filter(F.col("family") == family)
             .select("term_id", "category", "priority", "pattern", "kind")
-            .limit(MAX_FAMILY_TERMS + 1).collect())
-    if len(rows) > MAX_FAMILY_TERMS:
-        raise ValueError(f"taxonomy family {family!r} exceeds {MAX_FAMILY_TERMS} terms")
+            .collect())
     terms = sorted((Term(int(r.term_id), r.category, int(r.priority), r.pattern, r.kind) for r in rows),
                    key=lambda t: (t.priority, t.term_id))
     return Family(family, tuple(terms))
