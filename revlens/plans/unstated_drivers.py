@@ -1,19 +1,22 @@
 """The likely purchase driver of reviews that name none.
 
 Reviews with signal wording have a driver by rule. What else they say teaches a classifier: how much
-more often each word stands in reviews of one driver than in all of them. The wording itself is taken
-out first, as the reviews in question have none of it. Only counts per word and driver are kept, so
-the training grows with the vocabulary, not with the reviews.
+more often each word stands in reviews of one driver than in all of them. The wording itself has no
+say, as the reviews in question have none of it. Only counts per word and driver are kept, so the
+training grows with the vocabulary, not with the reviews.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.text import quote_regex
+from revlens.functions.text import contains_any
 from revlens.operators.taxonomy import Family, load_family
 from revlens.plans.cohort import FLAGS, cohort_reviews, cohort_signals_from, primary_driver
+from revlens.session import checkpoint_dir
 from revlens.sources.tables import read_table
 
 HELD_OUT = 5            # one labelled review in so many is not learned from, but judged, to measure the accuracy
@@ -22,19 +25,20 @@ CAUTION = 20.0          # reviews' worth of doubt: rare words hardly count for o
 DRIVERS = ["ingredient_driven", "brand_driven", "authority_influenced", "price_motivated", "result_focused"]
 
 
-def other_words(text: Column, wording: Family) -> Column:
-    """The distinct words of a text beside the signal wording, in lower case."""
-    patterns = [t.pattern if t.kind == "regex" else rf"\w*{quote_regex(t.pattern.lower())}\w*" for t in wording.terms]
-    rest = F.regexp_replace(F.lower(text), "(?Ui)" + "|".join(f"(?:{p})" for p in patterns), " ") if patterns else F.lower(text)
-    return F.array_distinct(F.regexp_extract_all(rest, F.lit(r"\p{L}{3,}"), F.lit(0)))
+def belongs_to(word: Column, wording: Family) -> Column:
+    """Whether a word is part of the signal wording, or contains a term of it."""
+    parts = {p for t in wording.terms for p in re.findall(r"[^\W\d_]+", t.pattern.lower())}
+    whole = [t.pattern.lower() for t in wording.terms if t.kind != "regex" and " " not in t.pattern]
+    return word.isin(sorted(parts)) | contains_any(word, whole)
 
 
-def word_weights_from(learned: DataFrame, min_reviews: int = MIN_REVIEWS, caution: float = CAUTION) -> DataFrame:
-    """word and `weights`, one log ratio per driver, from labelled reviews (driver, words)."""
-    sizes = {r.driver: r.n for r in learned.groupBy("driver").agg(F.count("*").alias("n")).collect()}
-    total = max(sum(sizes.values()), 1)
+def word_weights_from(learned: DataFrame, sizes: dict[str, int], wording: Family, min_reviews: int = MIN_REVIEWS,
+                      caution: float = CAUTION) -> DataFrame:
+    """word and `weights`, one log ratio per driver, from labelled reviews (driver, words); `sizes` counts them by driver."""
+    total = sum(sizes.values())
     counts = (learned.select("driver", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.count("*").alias("all"), *(F.count_if(F.col("driver") == d).alias(d) for d in DRIVERS)).filter(F.col("all") >= min_reviews))
+              .agg(F.count("*").alias("all"), *(F.count_if(F.col("driver") == d).alias(d) for d in DRIVERS)).filter(F.col("all") >= min_reviews)
+              .filter(~belongs_to(F.col("word"), wording)))
     share = F.col("all") / total
     weights = [F.log((F.col(d) + caution * share) / (sizes.get(d, 0) + caution) / share) for d in DRIVERS]
     return counts.select("word", F.array(*weights).alias("weights"))
@@ -48,8 +52,9 @@ def infer_drivers_from(signals: DataFrame, taxonomy: DataFrame, min_reviews: int
     estimated chance of the likely driver. Without labelled reviews both estimates are null.
     """
     stated = F.when(sum(F.col(f) for f in FLAGS) > 0, F.nullif(primary_driver(), F.lit("mixed_or_none")))
-    rows = signals.select("review_id", stated.alias("driver"), (sum(F.col(f) for f in FLAGS) == 0).alias("silent"),
-                          other_words(F.col("review_text"), load_family(taxonomy, "cohort_signal")).alias("words"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    checkpoint_dir(signals.sparkSession)
+    rows = signals.select("review_id", stated.alias("driver"), (sum(F.col(f) for f in FLAGS) == 0).alias("silent"), words.alias("words")).checkpoint()
     held_out = F.col("review_id") % HELD_OUT == 0
     learned = rows.filter(F.col("driver").isNotNull() & ~held_out)
     sizes = {r.driver: r.n for r in learned.groupBy("driver").agg(F.count("*").alias("n")).collect()}
@@ -57,7 +62,7 @@ def infer_drivers_from(signals: DataFrame, taxonomy: DataFrame, min_reviews: int
     if not sizes:
         return asked.select("review_id", F.col("driver").alias("stated_driver"), F.lit(None).cast("string").alias("likely_driver"),
                             F.lit(None).cast("double").alias("confidence"))
-    weights = word_weights_from(learned, min_reviews, caution)
+    weights = word_weights_from(learned, sizes, load_family(taxonomy, "cohort_signal"), min_reviews, caution)
     sums = (asked.select("review_id", F.explode("words").alias("word")).join(weights, "word").groupBy("review_id")
             .agg(*(F.sum(F.get("weights", F.lit(k))).alias(f"w{k}") for k in range(len(DRIVERS)))))
     start = [F.log(F.lit((sizes.get(d, 0) + 1) / (sum(sizes.values()) + len(DRIVERS)))) for d in DRIVERS]
