@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import decontamination, line_dedup, packing, token_groups, toxicity
-from revlens.llm.rows import read, row_key, sized
+from revlens.llm.rows import read, row_key, saved, sized, stored
 from revlens.session import checkpoint_dir
 
 
@@ -32,16 +32,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies: five-word shingles, similarity 0.8.
+    """One document of each group of near copies: five-word shingles, similarity 0.8.
 
-    Rows that repeat an id stay or go together. Texts without words, such as those that lost
-    all their lines, are copies of each other. Documents without an id stay.
+    The one with the smallest id stays, documents without an id last. Rows that repeat an id, or have
+    none, are documents of their own, so of equal rows one stays too. Texts without words, such as
+    those that lost all their lines, are copies of each other.
     """
-    linked = token_groups.link_similar(docs, percent=80, size=5)
-    blank = linked.filter("n_shingles = 0").agg(F.min("id")).first()[0]
-    again = (F.col("n_shingles") == 0) & (F.col("id") != F.lit(blank).cast("long"))
-    copies = linked.filter((F.col("id") != F.col("component_id")) | again).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(sized(copies), "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    linked = token_groups.link_similar(rows.select("row", "document.text"), id_col="row", percent=80, size=5)
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(-1)
+    placed = saved(linked.select(F.col("id").alias("row"), group.alias("group")).join(rows.select("row", "document.doc_id"), "row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = placed.groupBy("group").agg(F.min(order).alias("first"))
+    copies = placed.join(first, "group").filter(F.col("row") != F.col("first.row")).select("row")
+    return rows.join(sized(copies), "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
