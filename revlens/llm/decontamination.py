@@ -15,23 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.rows import read
-from revlens.llm.shingles import U, mix, shingle_hashes, text_blocks, word_hashes
+from revlens.llm.shingles import BASE, U, mix, shingle_hashes, text_blocks, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BLOCKS = 32                    # of 4 bits each; fingerprints have 128 bits
-RADIUS = BLOCKS - 1            # differing bits at most: one block of 32 stays equal
+BITS = 256                     # of a fingerprint; with 128, one window in 500 at the least similarity lies outside the radius
+BLOCKS = BITS // 4             # of 4 bits each
+RADIUS = BLOCKS - 1            # differing bits at most: one block stays equal
 ITEMS_AT_ONCE = 20_000         # items per pass over the documents, which bounds what tasks hold
 
 
 def _signs(hashes: np.ndarray) -> np.ndarray:
-    """+1 or -1 for each of the 128 bits that a shingle votes on."""
-    wide = np.stack([hashes, mix(hashes ^ U(0xA5A5A5A5A5A5A5A5))], 1)
+    """+1 or -1 for each bit that a shingle votes on."""
+    wide = np.stack([mix(hashes + U(k * BASE % (1 << 64))) for k in range(BITS // 64)], 1)
     return np.unpackbits(wide.view(np.uint8), axis=1).astype(np.int32) * 2 - 1
 
 
 def _nibbles(votes: np.ndarray) -> np.ndarray:
-    """Fingerprints as 32 blocks of 4 bits, from the summed votes."""
+    """Fingerprints as blocks of 4 bits, from the summed votes."""
     packed = np.packbits(votes > 0, axis=1)
     return np.stack([packed >> 4, packed & 15], 2).reshape(len(votes), BLOCKS)
 
@@ -83,7 +84,7 @@ class ItemIndex:
             lengths = set().union(*(self.holders[h] for h in hashes[part].tolist()))
             low = max(0, part[0] - longest)
             region = hashes[low:part[-1] + longest + 1]
-            votes = np.concatenate([np.zeros((1, 128), np.int32), np.cumsum(_signs(region), 0, dtype=np.int32)])
+            votes = np.concatenate([np.zeros((1, BITS), np.int32), np.cumsum(_signs(region), 0, dtype=np.int32)])
             for words in lengths:
                 span = max(words - self.size + 1, 1)
                 # a text's end may cut the last window short

@@ -122,8 +122,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Verdict per input row: `id`, the counts, both distances, `base_failed` and `kept`.
 
     The nearest language decides, so a wrong or missing language label costs no text. Texts
-    below the minimum lengths, and corpora without any known language, only face the
-    repetition and length limits. Null and empty texts have no words and fail those.
+    below the minimum lengths, texts labelled with a language that has no reference, and corpora
+    without any known language only face the repetition and length limits. Null and empty texts have no words and fail those.
     """
     features = saved(text_features(docs, id_col, text_col, lang_col))
     references = language_references(features)
@@ -135,6 +135,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     strays = ((F.col("n_chars") >= CHAR_MIN) & (F.col("char_distance") > char_limit)
               | (F.col("n_words") >= WORD_MIN) & (F.col("word_distance") > word_limit))
+    strays &= F.col("lang").isNull() | F.col("lang").isin(*references)
     filled = _step(features, chars=_filled(F.col("char_counts")), common=_filled(F.col("word_counts")))
     return (_step(filled, char_distance=nearest("chars", 0), word_distance=nearest("common", 1))
             .select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,22 +23,25 @@ from revlens.llm.shingles import U, mix, shingle_counts, shingle_sets
 PERCENT = 90
 SHINGLE = 3
 BUCKETS = 1 << 20      # counters of shingle frequency; a fixed table of 4 MB for any corpus
-CHUNK = 1 << 12
+CHUNK = 1 << 14
+FIRST_SUMS = 1 << 10   # tasks' counters are added up in this many groups, and then those sums
 
 
 def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """Rarity level of each counter, from the shingles of all texts. Levels are logarithmic."""
     def tally(batches):
-        counts = shingle_counts(batches, size, BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS // CHUNK)), pa.array([c.tobytes() for c in counts.reshape(-1, CHUNK)])],
-                                         ["chunk", "counts"])
+        counts = shingle_counts(batches, size, BUCKETS).reshape(-1, CHUNK)
+        part = TaskContext.get().partitionId() % FIRST_SUMS
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(np.full(len(counts), part)), pa.array([c.tobytes() for c in counts])],
+                                         ["chunk", "part", "counts"])
 
     def add(rows):
         total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
         return rows.head(1).assign(counts=[total.tobytes()])
 
-    parts = texts.select("body").mapInArrow(tally, "chunk long, counts binary")
-    rows = parts.groupBy("chunk").applyInPandas(add, "chunk long, counts binary").collect()
+    row = "chunk long, part long, counts binary"
+    sums = texts.select("body").mapInArrow(tally, row).groupBy("chunk", "part").applyInPandas(add, row)
+    rows = sums.groupBy("chunk").applyInPandas(add, row).collect()
     out = np.zeros((BUCKETS // CHUNK, CHUNK), np.int64)
     for r in rows:
         out[r.chunk] = np.frombuffer(bytes(r.counts), np.int64)

@@ -21,7 +21,6 @@ EDGE = ".,;:!?\"'()[]{}#%&*$|<>-"
 STEM = 4
 NEAR = 3                      # words between a lexicon word and a pronoun
 MAX_TRAINING_ROWS = 20_000    # labelled rows to learn from; a sample by hash above that
-MAX_TERMS = 1_000             # lexicon size, most frequent terms first
 MIN_TEXTS, MIN_ODDS = 5, 12.0  # texts a term must mark, and how much likelier in toxic ones
 THRESHOLD = 0.7
 
@@ -31,7 +30,10 @@ def _words(text: Column) -> Column:
 
 
 def learn_lexicon(labelled: DataFrame) -> list[str]:
-    """Terms that mark toxic texts, from (body, label). A trailing * marks a stem. Copies of a text count once."""
+    """Terms that mark toxic texts, from (body, label). A trailing * marks a stem.
+
+    Copies of a text count once. The lexicon is as bounded as the labelled rows it comes from.
+    """
     texts = labelled.dropDuplicates(["body"]).select("label", F.array_distinct(_words(F.col("body"))).alias("w"))
     totals = texts.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).first()
     toxic, clean = (totals.toxic or 0), totals["all"] - (totals.toxic or 0)
@@ -39,8 +41,7 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
     seen = (texts.select("label", F.explode(F.concat("w", stems)).alias("term")).groupBy("term")
             .agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")))
     odds = ((F.col("t") + 0.5) / (toxic + 1)) / ((F.col("c") + 0.5) / (clean + 1))
-    rows = (seen.filter((F.col("t") >= MIN_TEXTS) & (odds >= MIN_ODDS) & (F.length("term") > 2))
-            .orderBy(F.desc("t"), "term").limit(MAX_TERMS).collect())
+    rows = seen.filter((F.col("t") >= MIN_TEXTS) & (odds >= MIN_ODDS) & (F.length("term") > 2)).orderBy("term").collect()
     return [r.term for r in rows]
 
 

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.boosted import BoostedScore
-from revlens.llm.rows import ascii_lower, read, saved
+from revlens.llm.rows import ascii_lower, read, saved, sized
 
 # (rule, verdict). A rule is a host and the start of a path; it covers all subdomains.
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
-FEATURES = ["url_length", "host_length", "path_length", "labels", "depth", "digits", "entropy", "parameters", "hyphens",
-            "top_suffix", "site_suffix"]
+SUFFIXES = {"top_suffix": 1, "site_suffix": 3}   # host labels, from the right, that each statistic is kept for
+FEATURES = ["url_length", "host_length", "path_length", "labels", "depth", "digits", "entropy", "parameters", "hyphens", *SUFFIXES]
 MAX_TRAINING_ROWS = 50_000   # labelled URLs to learn from; a sample by hash above that
-MAX_SUFFIXES = 10_000        # most frequent host suffixes with a statistic of their own
 PRIOR = 5.0                  # labelled URLs that a suffix's block rate is smoothed with
 
 
@@ -51,18 +50,21 @@ def _entropy(text: Column) -> Column:
 
 
 class UrlModel:
-    """Suffix statistics and trees learnt from rows with url, host, path and a 0/1 label (1: block)."""
+    """Suffix statistics and trees learnt from rows with url, host, path and a 0/1 label (1: block).
+
+    Every suffix of the labelled URLs has its block rate, counted over all of them. The trees learn
+    from at most `max_rows` URLs.
+    """
 
     def __init__(self, labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS):
-        total = labelled.count()
+        totals = labelled.agg(F.count("*").alias("n"), F.avg("label").alias("rate")).first()
+        self.rate = totals.rate or 0.0
         share = F.pmod(F.xxhash64("url"), F.lit(1_000_000))
-        sample = saved(labelled.select("url", "host", "path", "label").filter(share < int(1_000_000 * min(1.0, max_rows / max(total, 1)))))
-        self.rate = sample.agg(F.avg("label")).first()[0] or 0.0
-        pairs = sample.select("label", F.explode(F.array(_suffix(F.col("host"), 1), _suffix(F.col("host"), 3))).alias("suffix"))
+        sample = saved(labelled.select("url", "host", "path", "label").filter(share < int(1_000_000 * min(1.0, max_rows / max(totals.n, 1)))))
         rate = (F.sum("label") + PRIOR * self.rate) / (F.count("*") + PRIOR)
-        rows = (pairs.groupBy("suffix").agg(rate.alias("rate"), F.count("*").alias("n"))
-                .orderBy(F.desc("n"), "suffix").limit(MAX_SUFFIXES).select("suffix", "rate").collect())
-        self.suffixes = labelled.sparkSession.createDataFrame(rows, "suffix string, rate double")
+        # a long name weighs as several rows, since what is broadcast has to be small in bytes
+        self.suffixes = {name: sized(labelled.groupBy(_suffix(F.col("host"), labels).alias(f"_{name}")).agg(rate.alias(name)),
+                                     1 + F.length(f"_{name}") / 64) for name, labels in SUFFIXES.items()}
         self.trees = BoostedScore(saved(self.features(sample)), FEATURES)
 
     def features(self, df: DataFrame) -> DataFrame:
@@ -77,9 +79,8 @@ class UrlModel:
                        F.length(path).cast("double").alias("path_length"), count(host, ".").alias("labels"),
                        count(path, "/").alias("depth"), (digits / F.greatest(F.length(url), F.lit(1))).alias("digits"),
                        _entropy(url).alias("entropy"), count(url, "=").alias("parameters"), count(url, "-").alias("hyphens"))
-        for name, labels in (("top_suffix", 1), ("site_suffix", 3)):
-            rates = F.broadcast(self.suffixes.select(F.col("suffix").alias(f"_{name}"), F.col("rate").alias(name)))  # MAX_SUFFIXES rows
-            df = (df.join(rates, _suffix(host, labels) == F.col(f"_{name}"), "left").drop(f"_{name}")
+        for name, labels in SUFFIXES.items():
+            df = (df.join(self.suffixes[name], _suffix(host, labels) == F.col(f"_{name}"), "left").drop(f"_{name}")
                   .fillna({name: float(self.rate)}))
         return df
 

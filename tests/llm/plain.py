@@ -111,3 +111,26 @@ def repeated_bytes(rows, size=200):
         kept = bytes(b for b, g in zip(d, gone) if not g)
         out[i] = (len(d), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest())
     return out
+
+
+def benchmark_leaks(rows, items, size=5, limit=0.8):
+    """(document, item) where some window as long as the item has nearly the same weighted shingles."""
+    def shingles(words, n):
+        return [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+
+    found = set()
+    for item, wanted in items:
+        wanted = WORD.findall((wanted or "").translate(LOWER))
+        n = min(size, len(wanted))
+        if not n:
+            continue
+        goal = Counter(shingles(wanted, n))
+        for i, text in rows:
+            own = shingles(WORD.findall((text or "").translate(LOWER)), n)
+            span = sum(goal.values())
+            for at in range(max(len(own) - span, 0) + 1):
+                window = Counter(own[at:at + span])
+                if window and sum((window & goal).values()) >= limit * sum((window | goal).values()):
+                    found.add((i, item))
+                    break
+    return found

@@ -86,6 +86,16 @@ def test_quality_drops_what_strays_and_keeps_prose(documents):
     assert divergence_rules.judge(documents(good).limit(0)).count() == 0
 
 
+def test_quality_keeps_prose_of_languages_without_a_reference(documents):
+    # made-up sentences of Russian words
+    russian = "зима река сад камень ночь свет дом лес поле снег ветер город".split()
+    rows = [(i, " ".join(random.Random(i).choices(russian, k=150))) for i in range(5)] + [(9, "сад " * 200), (10, None)]
+    english = [(i, prose(200, i)) for i in range(20, 40)]
+    docs = documents(english).union(documents(rows, lang="ru"))
+    got = {r.id: r.kept for r in divergence_rules.judge(docs).collect()}
+    assert all(got[i] for i in range(5)) and not got[9] and not got[10]
+
+
 def test_similar_documents(documents):
     near = [(100 + k, " ".join(w if i not in (k * 7, k * 11 % 150) else f"new{k}" for i, w in enumerate(BASE.split()))) for k in range(12)]
     rows = ROWS + near

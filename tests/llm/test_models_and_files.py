@@ -46,6 +46,23 @@ def test_benchmark_items_are_found(documents, spark):
     assert all(got[k, k] == 1 for k in range(6))
 
 
+def test_edited_benchmark_items_match_all_windows_compared(documents, spark):
+    items = [(k, words(2000 + k, 60 + k)) for k in range(25)]
+    rows = []
+    for k, text in items:
+        for edits in range(8):
+            r = random.Random(100 * k + edits)
+            own = text.split()
+            for at in r.sample(range(len(own)), edits):
+                own[at] = "edited"
+            rows.append((10 * k + edits, " ".join([words(k, 9), *own, words(k + 1, 9)])))
+    want = plain.benchmark_leaks(rows, items)
+    got = decontamination.find_items(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.id, r.item_id) for r in got.collect()} == want
+    assert 25 < len(want) < len(rows)
+    assert decontamination.find_items(documents(rows), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
 def test_url_rules(spark):
     urls = ["https://a.example.org/en/12?x", "http://B.Example.ORG/es/1", "http://org", "http://xorg/", "https://s.com/de/1", None, "no url",
             "http://c.net/a#b", "https://example.org/en/2"]
@@ -66,6 +83,14 @@ def test_url_trees_on_unseen_urls(spark):
     assert sum((got[i] == "block") == (i % 2 == 1) for i in got) >= 95
 
 
+def test_every_labelled_host_has_a_block_rate(spark):
+    rows = [(f"http://h{i}.a{i}.example.net/", f"h{i}.a{i}.example.net", "/", int(i % 2)) for i in range(600)] + [(None, "", "", 1)]
+    model = url_filter.UrlModel(spark.createDataFrame(rows, "url string, host string, path string, label int"), max_rows=100)
+    rates = {r[0]: r[1] for r in model.suffixes["site_suffix"].collect()}
+    assert set(rates) == {f"a{i}.example.net" for i in range(600)} | {""}
+    assert all(rates[f"a{i}.example.net"] < rates[f"a{i + 1}.example.net"] for i in range(0, 600, 2))
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", "same", "same", None, "", "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\nx", "same"]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
