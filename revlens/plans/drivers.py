@@ -3,7 +3,8 @@ driver-signal flags, segment comparison (rates, lift, chi-square), keyword count
 
 Base rows are the current copy of every review with typed fields (no text-length rule)
 left-joined to the cleaned catalogue. All text work is regex on the row; signals are
-computed only for reviews that state a decision.
+computed only for reviews that state a decision. Review texts stay where they are read:
+only the phrases found in them are shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.numeric import half_even
 from revlens.functions.text import count_substring, strip_ws
-from revlens.operators.dedupe import keep_latest_copy
+from revlens.operators.dedupe import dealt_by_key, keep_latest_copy
 from revlens.operators.stats import chi2_upper_tail_1df, yates_chi_square
 from revlens.operators.taxonomy import load_family, term_hit
 from revlens.plans.reviews import CLEAN_PRODUCTS_SQL, clean_products_from, typed_review_fields
@@ -25,13 +26,16 @@ SAMPLE_CHARS = 160
 
 
 def base_rows_from(rows: DataFrame, products: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Current copy per review, typed, with product facts and its segment."""
+    """Current copy per review, typed, with its decision phrases, product facts and segment, without its text.
+
+    Phrases are taken from every line before the copies of a review meet; superseded copies are few."""
     name_fam, hl_fam = load_family(taxonomy, "segment_name"), load_family(taxonomy, "segment_highlight")
-    typed = typed_review_fields(keep_latest_copy(rows)).withColumn(
+    lines = typed_review_fields(dealt_by_key(rows, "review_id")).withColumn(
         "review_text", F.coalesce("review_text", F.lit("")))
+    latest = keep_latest_copy(with_decisions(lines, taxonomy).drop("review_text"))
     prod = products.select("product_id", "primary_category", F.col("price_usd").alias("product_price_usd"),
                            "highlights")
-    j = typed.join(prod, "product_id", "left")
+    j = latest.join(prod, "product_id", "left")
     antispot = (F.col("primary_category") == "Skincare") & (
         term_hit(F.col("review_product_name"), list(name_fam.terms)) | term_hit(F.col("highlights"), list(hl_fam.terms)))
     segment = F.when(antispot, TARGET).when(F.col("primary_category") == "Makeup", BASELINE).otherwise("other_skincare")
@@ -214,15 +218,11 @@ class Drivers:
         return self._cache[name]
 
     @property
-    def base(self):
-        return self._get("base", lambda: base_rows_from(
+    def decided(self):
+        return self._get("decided", lambda: base_rows_from(
             read_table(self.spark, self.folder, "review_rows"),
             clean_products_from(read_table(self.spark, self.folder, "product_catalog")), self.taxonomy))
 
-    @property
-    def decided(self):
-        return self._get("decided", lambda: with_decisions(self.base, self.taxonomy))
-
     @property
     def signals(self):
         return self._get("signals", lambda: driver_signals_from(self.decided, self.taxonomy))
@@ -231,7 +231,7 @@ class Drivers:
 # --- entry points ----------------------------------------------------------------------
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return segment_counts_from(Drivers(spark, folder).base)
+    return segment_counts_from(Drivers(spark, folder).decided)
 
 
 def decision_sentences(spark: SparkSession, folder: str) -> DataFrame:
