@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from brute_force_rules import greedy_mentions, vader_like
 from revlens.operators.phrases import with_phrase_mentions
+from revlens.plans.posts import ingredient_mentions_from
 from revlens.operators.sentiment import Lexicon, load_lexicon, with_sentiment
 from revlens.operators.taxonomy import category_hits, first_category, load_family
 from revlens.plans.posts import Posts
@@ -76,3 +77,12 @@ def test_first_category_and_hits(spark):
 
 def test_test_data_dir_is_set():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_sentences_are_searched_once_for_mentions(spark, sf001):
+    sentences = spark.createDataFrame([("a", "p", 1, "with vitamin c", "acne", None)],
+                                      "community string, post_id string, sentence_no int, sentence string, skin_concern string, created_at timestamp")
+    mentions = ingredient_mentions_from(sentences, read_table(spark, sf001, "keyword_taxonomy"))
+    assert [(r.token_pos, r.ingredient) for r in mentions.collect()] == [(1, "vitamin c")]
+    plan = mentions._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
