@@ -1,4 +1,5 @@
 import random
+import time
 from decimal import Decimal
 from fractions import Fraction
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brute_force_rules import round_half_even, round_half_up
 from revlens.functions.numeric import half_even, half_up, to_whole_number
-from revlens.functions.text import clean_text, count_substring, strip_ws, title_case
+from revlens.functions.text import count_substring, strip_ws, title_case
 
 
 def test_exact_rounding_matches_fractions(spark):
@@ -59,3 +60,11 @@ def test_substring_counts_are_non_overlapping(spark):
 def test_decimal_outputs_are_exact(spark):
     r = spark.range(1).select(half_up(F.lit(150), F.lit(491), 3, "decimal(12,3)").alias("x")).first()
     assert r.x == Decimal("0.305")
+
+
+def test_trimming_a_text_with_long_gaps_takes_no_time(spark):
+    gap = " " * 300_000
+    df = spark.createDataFrame([(f"　\x85 a{gap}b \t",)] * 8, "v string")
+    started = time.monotonic()
+    assert {r.x for r in df.select(strip_ws(F.col("v")).alias("x")).collect()} == {f"a{gap}b"}
+    assert time.monotonic() - started < 20
