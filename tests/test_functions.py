@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brute_force_rules import round_half_even, round_half_up
 from revlens.functions.numeric import half_even, half_up, to_whole_number
-from revlens.functions.text import count_substring, strip_ws, title_case
+from revlens.functions.text import clean_text, count_substring, strip_ws, title_case
 
 
 def test_exact_rounding_matches_fractions(spark):
@@ -68,3 +68,9 @@ def test_trimming_a_text_with_long_gaps_takes_no_time(spark):
     started = time.monotonic()
     assert {r.x for r in df.select(strip_ws(F.col("v")).alias("x")).collect()} == {f"a{gap}b"}
     assert time.monotonic() - started < 20
+
+
+def test_cleaning_goes_over_a_text_twice_at_most(spark):
+    df = spark.createDataFrame([(" See http://a.b/c?d 　 It's 5%\n\n OFF -- café_1; ",)], "v string").select(clean_text(F.col("v")).alias("x"))
+    assert df.first().x == "see it's 5% off -- café_1"
+    assert df._jdf.queryExecution().analyzed().toString().count("regexp_replace") <= 2
