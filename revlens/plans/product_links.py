@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from revlens.session import checkpoint_dir
 from revlens.sources.tables import read_table
 
 AUTHOR_BLOCK = 100      # products of one author that are paired in one go
+RECIPE_BLOCK = 2000     # products whose ingredients are compared in one go
+ITEM_SLICE = 4096       # ingredients that are counted in one go
+FOUND = ["product_id", "price", "alternative_id", "lower_price", "common", "both", "overlap"]
 
 
 def also_reviewed_products_from(facts: DataFrame, min_shared: int = 5, top: int = 5, block: int = AUTHOR_BLOCK) -> DataFrame:
@@ -50,39 +55,77 @@ def ingredient_sets_from(products: DataFrame) -> DataFrame:
             .select("product_id", F.col("secondary_category").alias("category"), F.col("price_usd").alias("price"), items.alias("items")))
 
 
-def cheaper_alternatives_from(products: DataFrame, top: int = 3, first: int = 4) -> DataFrame:
+def _closest(seekers: pd.DataFrame, offers: pd.DataFrame, top: int) -> pd.DataFrame:
+    """For each seeker the `top` cheaper offers with the greatest overlap, ties by price and id."""
+    offers = offers.sort_values(["price", "product_id"])  # so the first of equal overlaps is the right one
+    sizes = np.array([len(x) for x in (*seekers["items"], *offers["items"])], dtype=int)
+    item, names = pd.factorize(np.concatenate([*seekers["items"], *offers["items"]]))
+    owner, n = np.repeat(np.arange(len(sizes)), sizes), len(seekers)
+    common = np.zeros((n, len(offers)), dtype="float32")
+    for low in range(0, len(names), ITEM_SLICE):
+        inside = (item >= low) & (item < low + ITEM_SLICE)
+        holds = np.zeros((len(sizes), min(ITEM_SLICE, len(names) - low)), dtype="float32")
+        holds[owner[inside], item[inside] - low] = 1
+        common += holds[:n] @ holds[n:].T
+    overlap = common / (sizes[:n, None] + sizes[n:] - common.astype(float))
+    overlap[offers["price"].to_numpy(float) >= seekers["price"].to_numpy(float)[:, None]] = 0
+    every, best = np.arange(n), []
+    for _ in range(min(top, len(offers))):
+        at = overlap.argmax(axis=1)
+        found = overlap[every, at] > 0
+        row, at = every[found], at[found]
+        best.append(pd.DataFrame({
+            "product_id": seekers["product_id"].to_numpy()[row], "price": seekers["price"].to_numpy()[row],
+            "alternative_id": offers["product_id"].to_numpy()[at], "lower_price": offers["price"].to_numpy()[at],
+            "common": common[row, at].astype(int), "both": sizes[row] + sizes[n + at], "overlap": overlap[row, at]}))
+        overlap[row, at] = 0
+    return pd.concat(best)
+
+
+def cheaper_alternatives_from(products: DataFrame, top: int = 3, first: int = 4, block: int = RECIPE_BLOCK) -> DataFrame:
     """product_id, rank, alternative_id, common_ingredients, overlap, saving_usd.
 
-    An inverted index lists the products of a category by ingredient. Each product looks up its
-    rarest ingredients first, then more of them, twice as many each time. A product that shares none
-    of the first p of m ingredients overlaps by (m - p) / m at most. So the search for a product
-    ends once its last place is better than that, mostly before it comes to what everything holds.
+    Products of a category are indexed by the number of their ingredients, in spans of `first` numbers.
+    Two lists of m and n ingredients overlap by m / n at most (m < n). So a product first looks at its
+    own span, and then only at spans that can still beat its last place. Spans are dealt to blocks of
+    about `block` products; each two blocks that meet are a group of their own, whose memory is bounded.
+    Of products with the same ingredients only the `top` cheapest can ever be an answer.
     """
     checkpoint_dir(products.sparkSession)
-    sets = ingredient_sets_from(products)
-    each = sets.select("product_id", "category", F.explode("items").alias("item"))
-    spread = each.groupBy("category", "item").agg(F.count("*").alias("n"))
-    ranked = (each.join(spread, ["category", "item"]).groupBy("product_id")
-              .agg(F.array_sort(F.collect_list(F.struct("n", "item")))["item"].alias("items")))
-    sets = sets.drop("items").join(ranked, "product_id").withColumn("m", F.size("items")).checkpoint()
-    index = sets.select("category", F.explode("items").alias("item"), F.col("product_id").alias("alternative_id"),
-                        F.col("price").alias("lower_price"), F.col("items").alias("theirs"))
+    sets = (ingredient_sets_from(products).withColumn("items", F.array_sort("items")).distinct().withColumn("m", F.size("items"))
+            .filter("m > 0").withColumn("span", F.floor(F.col("m") / first).cast("int")))
+    spans = sets.groupBy("category", "span").agg(F.min("m").alias("low"), F.max("m").alias("high"), F.min("price").alias("cheapest"),
+                                                 F.ceil(F.count("*") / block).cast("int").alias("parts")).checkpoint()
+    sets = (sets.join(spans.select("category", "span", "parts"), ["category", "span"])
+            .withColumn("part", F.pmod(F.xxhash64("product_id"), F.col("parts")).cast("int")).drop("parts").checkpoint())
+    cheapest = Window.partitionBy("category", "items").orderBy("price", "product_id")
+    offers = (sets.withColumn("place", F.row_number().over(cheapest)).filter(F.col("place") <= top)
+              .select("category", F.col("span").alias("other_span"), F.col("part").alias("other_part"), "product_id", "price", "items").checkpoint())
+    others = spans.select("category", F.col("span").alias("other_span"), "low", "high", "cheapest",
+                          F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other_part"))
+    meeting = ["category", "span", "part", "other_span", "other_part"]
+    price = sets.schema["price"].dataType.simpleString()
+
+    def look(seekers: DataFrame) -> DataFrame:
+        asked = seekers.select(*meeting, "product_id", "price", "items")
+        # ingredient lists are long, so they are never sent to all machines
+        shown = offers.hint("merge").join(asked.select(*meeting).distinct(), ["category", "other_span", "other_part"])
+        shown = shown.select(*(F.col(c).alias(c) for c in shown.columns))  # columns of its own, apart from those of the seekers
+        return asked.groupBy(*meeting).cogroup(shown.groupBy(*meeting)).applyInPandas(
+            lambda s, o: _closest(s, o, top) if len(s) and len(o) else pd.DataFrame(columns=FOUND),
+            f"product_id string, price {price}, alternative_id string, lower_price {price}, common int, both int, overlap double")
+
     order = Window.partitionBy("product_id").orderBy(F.col("overlap").desc(), "lower_price", "alternative_id")
-    active, found, low, high = sets, None, 0, first
-    while True:
-        lookups = active.select("product_id", "category", "price", "items", F.explode(F.slice("items", low + 1, high - low)).alias("item"))
-        met = (lookups.join(index, ["category", "item"]).filter("lower_price < price")
-               .select("product_id", "alternative_id", "price", "lower_price",
-                       F.size(F.array_intersect("items", "theirs")).alias("common"), (F.size("items") + F.size("theirs")).alias("both")))
-        met = met.withColumn("overlap", F.col("common") / (F.col("both") - F.col("common"))).distinct()
-        pool = met if found is None else found.drop("rank").union(met).distinct()
-        found = pool.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).checkpoint()
-        last = found.filter(F.col("rank") == top).select("product_id", F.col("overlap").alias("last"))
-        active = (active.join(last, "product_id", "left").filter((F.col("m") > high) & (F.coalesce("last", F.lit(0.0)) <= (F.col("m") - high) / F.col("m")))
-                  .drop("last").checkpoint())
-        if active.isEmpty():
-            break
-        low, high = high, high * 3
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+
+    near = ranked(look(sets.join(others, "category").filter("span = other_span and cheapest < price"))).checkpoint()
+    last = near.filter(F.col("rank") == top).select("product_id", F.col("overlap").alias("last"))
+    reach = F.least("m", "high") / F.greatest("m", "low")
+    rest = (sets.join(last, "product_id", "left").join(others, "category")
+            .filter((F.col("span") != F.col("other_span")) & (F.col("cheapest") < F.col("price")) & (reach >= F.coalesce("last", F.lit(0.0)))))
+    found = ranked(near.drop("rank").union(look(rest)))
     return found.select("product_id", "rank", "alternative_id", F.col("common").alias("common_ingredients"),
                         half_up(F.col("common"), F.col("both") - F.col("common"), 4, "decimal(12,4)").alias("overlap"),
                         (F.col("price") - F.col("lower_price")).cast("decimal(12,2)").alias("saving_usd"))

@@ -1,6 +1,7 @@
 """Product links against plain comparisons of all pairs, on made-up reviews and ingredient lists."""
 
 import random
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -49,3 +50,13 @@ def test_cheaper_alternatives_equal_all_pairs(spark):
     for first in (1, 4):
         assert {tuple(x) for x in cheaper_alternatives_from(products, first=first).collect()} == want
     assert want and cheaper_alternatives_from(products.limit(0)).count() == 0
+
+
+def test_ingredient_lists_are_not_sent_to_all_machines(spark):
+    r = random.Random(4)
+    rows = [(f"P{k:04}", "a", Decimal(r.randint(5, 900)), ",".join(f"i{i}" for i in r.sample(range(30), r.randint(9, 11)))) for k in range(300)]
+    products = spark.createDataFrame(rows, "product_id string, secondary_category string, price_usd decimal(8,2), ingredients string")
+    whole = cheaper_alternatives_from(products)
+    cut = cheaper_alternatives_from(products, block=40)  # many blocks, one result
+    assert {tuple(x) for x in whole.collect()} == {tuple(x) for x in cut.collect()}
+    assert re.search(r"SortMergeJoin \[category#\d+, other_span#\d+, other_part#\d+\]", cut._jdf.queryExecution().executedPlan().toString())
