@@ -20,6 +20,7 @@ TEXTS = [
     "GOOD product", "GOOD", "good but bad", "bad but good!!!", "good!!!!!!", "zero very",
     "very zero", "meh", "", None, "Good, good, GOOD!", "it is not at all bad", "x y z not good",
     "café good 中文 bad", "don't love it", "but good", "good bad", "love love love but not love",
+    "not x y good", "not x y z good", "very x good", "very x y good", "not love x very x bad",
 ]
 
 
@@ -31,6 +32,12 @@ def test_sentiment_rules_match_plain_statement(spark):
         assert abs(r.s - ref) < 1e-12, (r.t, r.s, ref)
 
 
+def test_sentiment_counts_exclamation_marks_once(spark):
+    df = spark.createDataFrame([("good!",)], "t string")
+    plan = with_sentiment(df, "t", LEX, out="s")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("replace(t") == 1, plan
+
+
 def test_sentiment_on_all_review_texts(spark, sf001):
     rows_df = read_table(spark, sf001, "review_rows").select("review_id", "shard", "line_no", "review_text")
     lex = load_lexicon(read_table(spark, sf001, "sentiment_lexicon"))
